@@ -1,0 +1,72 @@
+"""Run a job in Spark and its reference SQL in DuckDB, and compare as multisets."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+import os
+from collections import Counter
+from decimal import Decimal
+from pathlib import Path
+
+import duckdb
+
+from clickfold import sqlfiles
+
+TABLES = ["product_event", "product_entity", "user_entity", "device_context", "geo_context",
+          "search_context", "tracker_payload", "product_doc", "shop_request", "brand", "category",
+          "saved_segment"]
+
+
+def data_dir(scale: str) -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
+def duck(table_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    for name in TABLES:
+        path = Path(table_dir) / f"{name}.parquet"
+        if path.exists():
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(value):
+    if value is None:
+        return None
+    if isinstance(value, float):
+        if math.isnan(value):
+            return "nan"
+        return float(f"{value:.9g}")
+    if isinstance(value, Decimal):
+        return float(f"{float(value):.12g}")
+    if isinstance(value, dt.datetime):
+        if value.tzinfo is not None:
+            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return value
+    if isinstance(value, (list, tuple)):
+        return tuple(_norm(v) for v in value)
+    if isinstance(value, dict):
+        return tuple(sorted((k, _norm(v)) for k, v in value.items()))
+    if hasattr(value, "asDict"):
+        return _norm(tuple(value))
+    return value
+
+
+def spark_rows(df) -> Counter:
+    return Counter(tuple(_norm(v) for v in row) for row in df.collect())
+
+
+def duck_rows(con, sql: str) -> Counter:
+    return Counter(tuple(_norm(v) for v in row) for row in con.execute(sql).fetchall())
+
+
+def assert_same(df, con, name: str) -> None:
+    sql = sqlfiles.compose(name)
+    left, right = spark_rows(df), duck_rows(con, sql)
+    if left != right:
+        only_spark = list((left - right).items())[:5]
+        only_duck = list((right - left).items())[:5]
+        raise AssertionError(
+            f"{name}: spark {sum(left.values())} rows, duckdb {sum(right.values())} rows\n"
+            f"only in spark: {only_spark}\nonly in duckdb: {only_duck}")
