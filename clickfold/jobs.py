@@ -13,6 +13,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickfold.operators import reports as rep
+from clickfold.operators import search_terms as terms
 from clickfold.operators import segments as seg
 from clickfold.plans import search_fact as sf
 from clickfold.plans.product_fact import (
@@ -158,3 +160,88 @@ def enrich_search_fact(spark: SparkSession, table_dir: str) -> DataFrame:
     path = fresh_dir(spark, "search_fact_enriched")
     write_table(enriched, path)
     return spark.read.schema(enriched.schema).parquet(path)
+
+
+def action_counts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Shop-wide fact rows per action."""
+    return rep.action_counts(product_fact(spark, table_dir))
+
+
+def shop_funnel(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Shop-wide four-stage funnel."""
+    return rep.shop_funnel(product_fact(spark, table_dir))
+
+
+def funnel_percent(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Funnel stages as percentages of the first stage."""
+    return rep.funnel_percent(product_fact(spark, table_dir))
+
+
+def gender_counts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Fact rows per product gender."""
+    return rep.gender_counts(product_fact(spark, table_dir))
+
+
+def gender_share(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Male and female shares for the pie chart."""
+    return rep.gender_share(product_fact(spark, table_dir))
+
+
+def checkouts_by_rating(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Checkouts per product rating."""
+    return rep.checkouts_by(product_fact(spark, table_dir), "rating")
+
+
+def checkouts_by_device(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Checkouts per device type."""
+    return rep.checkouts_by(product_fact(spark, table_dir), "device_name")
+
+
+def checkouts_by_agent(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Checkouts per browser."""
+    return rep.checkouts_by(product_fact(spark, table_dir), "agent_name")
+
+
+def checkouts_by_os(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Checkouts per operating system."""
+    return rep.checkouts_by(product_fact(spark, table_dir), "operating_system_name")
+
+
+def checkout_breakdowns(spark: SparkSession, table_dir: str) -> DataFrame:
+    """All four checkout breakdowns from one pass over the fact."""
+    return rep.checkout_breakdowns(product_fact(spark, table_dir))
+
+
+def hourly_actions(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Fact rows per shifted hour and action."""
+    return rep.hourly_actions(product_fact(spark, table_dir))
+
+
+def hourly_pivot(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Hourly counts with one column per action."""
+    return rep.hourly_pivot(product_fact(spark, table_dir))
+
+
+def hour_histogram(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Histogram of checkout hours in bins of 0.1."""
+    return rep.hour_histogram(product_fact(spark, table_dir), "checkout")
+
+
+def hour_density(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Kernel density curve of checkout hours."""
+    return rep.hour_density(product_fact(spark, table_dir), "checkout")
+
+
+def event_locations(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Coordinates of viewed, added, removed and checked-out products."""
+    return rep.event_locations(product_fact(spark, table_dir))
+
+
+def hex_density(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Located events per 200 m hexagon around the home city."""
+    return rep.hex_density(product_fact(spark, table_dir))
+
+
+def search_term_counts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The 20 most frequent search words, English stop words left out."""
+    return terms.search_term_counts(search_fact(spark, table_dir))
