@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickfold.operators import reports as rep
 from clickfold.operators import search_terms as terms
 from clickfold.operators import segments as seg
+from clickfold.operators import store
 from clickfold.plans import search_fact as sf
 from clickfold.plans.product_fact import (
     fact_join_coverage, product_fact_from, read_product_fact, write_product_fact,
@@ -245,3 +246,78 @@ def hex_density(spark: SparkSession, table_dir: str) -> DataFrame:
 def search_term_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     """The 20 most frequent search words, English stop words left out."""
     return terms.search_term_counts(search_fact(spark, table_dir))
+
+
+def _segment_store(spark: SparkSession, table_dir: str) -> str:
+    """A new store under the checkpoint folder, with dimensions loaded and no segments."""
+    root = fresh_dir(spark, "segment_store")
+    store.init_segment_store(spark, root, read_table(spark, table_dir, "brand"),
+                             read_table(spark, table_dir, "category"))
+    return root
+
+
+def init_segment_store(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Create a segment store with its brand and category dimensions; return the dimensions."""
+    root = _segment_store(spark, table_dir)
+    return store.init_segment_store(spark, root, read_table(spark, table_dir, "brand"),
+                                    read_table(spark, table_dir, "category"))
+
+
+def list_segments(spark: SparkSession, table_dir: str) -> DataFrame:
+    """All saved segments with brand and category names, as the segment picker lists them."""
+    return seg.list_segments(*_segment_tables(spark, table_dir))
+
+
+def describe_segments(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The six field and value pairs describing each saved segment."""
+    return store.describe_segments(seg.list_segments(*_segment_tables(spark, table_dir)))
+
+
+def resolve_segment_names(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Brand and category names used in shop searches, resolved to dimension ids."""
+    names = store.searched_names(read_table(spark, table_dir, "search_context"))
+    return store.resolve_names(names, read_table(spark, table_dir, "brand"),
+                               read_table(spark, table_dir, "category"))
+
+
+def validate_segments(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Check the saved segments as a batch of new definitions (empty and repeated names)."""
+    return store.validate_segments(read_table(spark, table_dir, "saved_segment"))
+
+
+def create_segments(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Load the saved segments as one batch of definitions into a new, empty store."""
+    root = _segment_store(spark, table_dir)
+    return store.create_segments(spark, root, read_table(spark, table_dir, "saved_segment"))
+
+
+# Segments removed by the delete job: the two old numeric ids and one id not in the store.
+DELETED_SEGMENT_IDS = ("7", "12", "no-such-segment")
+
+
+def delete_segments(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Copy the saved segments into a new store, then delete a batch of them atomically."""
+    root = _segment_store(spark, table_dir)
+    store.write_snapshot(spark, root, read_table(spark, table_dir, "saved_segment"))
+    return store.delete_segments(spark, root, DELETED_SEGMENT_IDS)
+
+
+def check_segment_store(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Integrity violations of the saved segments against the dimensions."""
+    return store.check_segment_store(*_segment_tables(spark, table_dir))
+
+
+# Dimension members removed by the cascade job.
+DELETED_BRAND_IDS = (1, 5)
+DELETED_CATEGORY_IDS = (4000,)
+
+
+def cascade_dimension_delete(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Saved segments after deleting brands 1 and 5 and category 4000, with emptied lists flagged."""
+    return store.cascade_dimension_delete(read_table(spark, table_dir, "saved_segment"),
+                                          DELETED_BRAND_IDS, DELETED_CATEGORY_IDS)
+
+
+def segment_stats(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Number of saved segments and the highest numeric id."""
+    return store.segment_stats(read_table(spark, table_dir, "saved_segment"))
