@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickfold.operators import catalog as cat
 from clickfold.operators import reports as rep
 from clickfold.operators import search_terms as terms
 from clickfold.operators import segments as seg
@@ -321,3 +322,30 @@ def cascade_dimension_delete(spark: SparkSession, table_dir: str) -> DataFrame:
 def segment_stats(spark: SparkSession, table_dir: str) -> DataFrame:
     """Number of saved segments and the highest numeric id."""
     return store.segment_stats(read_table(spark, table_dir, "saved_segment"))
+
+
+def product_entities(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Catalog documents flattened to the tracked product fields."""
+    return cat.product_entities(read_table(spark, table_dir, "product_doc"))
+
+
+def product_display_fields(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Stars, stock label, default size and size count per product."""
+    return cat.display_fields(read_table(spark, table_dir, "product_doc"))
+
+
+def normalize_requests(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Shop page URLs parsed into normalized search filters."""
+    return cat.normalize_requests(read_table(spark, table_dir, "shop_request"))
+
+
+def search_catalog(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The page of ten products every shop request shows."""
+    return cat.search_catalog(normalize_requests(spark, table_dir), read_table(spark, table_dir, "product_doc"))
+
+
+def log_searches(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The search-context record each shop request logs, with its page length."""
+    normalized = normalize_requests(spark, table_dir)
+    results = cat.search_catalog(normalized, read_table(spark, table_dir, "product_doc"))
+    return cat.log_searches(normalized, results)
