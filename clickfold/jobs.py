@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickfold.operators import baskets as bsk
 from clickfold.operators import catalog as cat
 from clickfold.operators import reports as rep
 from clickfold.operators import search_terms as terms
@@ -24,7 +25,7 @@ from clickfold.plans.product_fact import (
 )
 from clickfold.plans.refresh import event_dates, refresh_product_fact
 from clickfold.session import fresh_dir
-from clickfold.sources.tables import product_inputs, read_table, write_table
+from clickfold.sources.tables import product_inputs, read_table, read_tables, write_table
 
 
 def product_fact(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -349,3 +350,28 @@ def log_searches(spark: SparkSession, table_dir: str) -> DataFrame:
     normalized = normalize_requests(spark, table_dir)
     results = cat.search_catalog(normalized, read_table(spark, table_dir, "product_doc"))
     return cat.log_searches(normalized, results)
+
+
+def _basket_events(spark: SparkSession, table_dir: str) -> DataFrame:
+    t = read_tables(spark, table_dir, "product_event", "product_entity", "user_entity")
+    return bsk.basket_events(t["product_event"], t["product_entity"], t["user_entity"])
+
+
+def cart_state(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Open cart lines of every user, replayed from cart events."""
+    return bsk.cart_state(_basket_events(spark, table_dir))
+
+
+def cart_totals(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Lines, items and value of every open cart."""
+    return bsk.cart_totals(bsk.cart_state(_basket_events(spark, table_dir)))
+
+
+def wishlist_state(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Wishlist entries of every user, replayed from wishlist events."""
+    return bsk.wishlist_state(_basket_events(spark, table_dir))
+
+
+def wishlist_membership(spark: SparkSession, table_dir: str) -> DataFrame:
+    """For every product view, whether the product was on the viewer's wishlist."""
+    return bsk.wishlist_membership(_basket_events(spark, table_dir))

@@ -49,3 +49,40 @@ def group_row_number(df: DataFrame, group_cols: list[str], order_cols: list[Colu
     return (t.join(o, cond)
             .select("t.*", number.alias(out))
             .drop("_pid", "_mid", *helpers))
+
+
+def group_previous_value(df: DataFrame, group_cols: list[str], order_cols: list[Column], value: str,
+                         out: str, partitions: int | None = None) -> DataFrame:
+    """Add ``out`` = the latest non-NULL ``value`` of an earlier row in the same group.
+
+    An as-of lookup ("what was the last state before this row") without a window
+    over whole groups: rows are range-partitioned on (group, order), each partition
+    resolves what it can locally, and the last value of every earlier partition of
+    the group is carried in through a small per-(partition, group) table.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(c) for c in group_cols]
+    helpers = [f"_o{i}" for i in range(len(order_cols))]
+    ordered = keys + [F.col(h) for h in helpers]
+    tagged = (df.select("*", *[c.alias(h) for c, h in zip(order_cols, helpers)])
+              .repartitionByRange(n_parts, *ordered)
+              .sortWithinPartitions(*ordered)
+              .withColumn("_pid", F.spark_partition_id())
+              .checkpoint(eager=True))
+    inside = (Window.partitionBy("_pid", *group_cols).orderBy(*helpers)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    local = tagged.withColumn("_local", F.last(value, ignorenulls=True).over(inside))
+    tails = (tagged.where(F.col(value).isNotNull())
+             .groupBy("_pid", *group_cols)
+             .agg(F.max_by(value, F.struct(*helpers)).alias("_tail")))
+    earlier = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (tagged.select("_pid", *group_cols).distinct()
+             .join(tails, ["_pid", *group_cols], "left")
+             .select("_pid", *group_cols, F.last("_tail", ignorenulls=True).over(earlier).alias("_carry")))
+    l, c = local.alias("l"), carry.alias("c")
+    cond = [F.col("l._pid") == F.col("c._pid")] + [F.col(f"l.{g}").eqNullSafe(F.col(f"c.{g}")) for g in group_cols]
+    return (l.join(c, cond, "left")
+            .select("l.*", F.coalesce(F.col("l._local"), F.col("c._carry")).alias(out))
+            .drop("_pid", "_local", *helpers))
