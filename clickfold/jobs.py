@@ -12,9 +12,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickfold.operators import baskets as bsk
 from clickfold.operators import catalog as cat
+from clickfold.operators import envelopes as env
 from clickfold.operators import reports as rep
 from clickfold.operators import search_terms as terms
 from clickfold.operators import segments as seg
@@ -375,3 +377,26 @@ def wishlist_state(spark: SparkSession, table_dir: str) -> DataFrame:
 def wishlist_membership(spark: SparkSession, table_dir: str) -> DataFrame:
     """For every product view, whether the product was on the viewer's wishlist."""
     return bsk.wishlist_membership(_basket_events(spark, table_dir))
+
+
+def validate_envelopes(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Verdict for every raw tracker envelope, writing the rejected ones to a quarantine table."""
+    payload = read_table(spark, table_dir, "tracker_payload")
+    write_table(env.quarantine(payload), fresh_dir(spark, "quarantine"))
+    return env.validate_envelopes(payload)
+
+
+def shred_envelopes(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Land valid envelopes in per-schema entity tables; return the product entity rows."""
+    payload = read_table(spark, table_dir, "tracker_payload")
+    valid = env.with_reason(payload).where(F.col("reason").isNull()).drop("reason")
+    root = fresh_dir(spark, "landed")
+    for table, rows in env.shred(valid).items():
+        write_table(rows, f"{root}/{table}")
+    return spark.read.parquet(f"{root}/product_entity")
+
+
+def to_envelopes(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Tracker envelopes rebuilt from the product event, product, user and location tables."""
+    t = read_tables(spark, table_dir, "product_event", "product_entity", "user_entity", "geo_context")
+    return env.to_envelopes(t["product_event"], {k: t[k] for k in ("product_entity", "user_entity", "geo_context")})
