@@ -26,7 +26,13 @@ from clickfold.plans.product_fact import (
     fact_join_coverage, product_fact_from, read_product_fact, write_product_fact,
 )
 from clickfold.plans.refresh import event_dates, refresh_product_fact
+from clickfold.plans.fact_schema import PRODUCT_FACT_SCHEMA
 from clickfold.session import fresh_dir
+from clickfold.streaming import facts as sfacts
+from clickfold.streaming import hourly as shourly
+from clickfold.streaming import ingest as singest
+from clickfold.streaming import segment_kpis as skpis
+from clickfold.streaming.sources import read_stream
 from clickfold.sources.tables import product_inputs, read_table, read_tables, write_table
 
 
@@ -400,3 +406,49 @@ def to_envelopes(spark: SparkSession, table_dir: str) -> DataFrame:
     """Tracker envelopes rebuilt from the product event, product, user and location tables."""
     t = read_tables(spark, table_dir, "product_event", "product_entity", "user_entity", "geo_context")
     return env.to_envelopes(t["product_event"], {k: t[k] for k in ("product_entity", "user_entity", "geo_context")})
+
+
+def _await(*queries) -> None:
+    for query in queries:
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise query.exception()
+
+
+def _stream_fact_into(spark: SparkSession, table_dir: str, root: str) -> str:
+    out = f"{root}/fact"
+    _await(sfacts.start_product_fact(sfacts.product_streams(spark, table_dir), out, f"{root}/checkpoints/fact"))
+    return out
+
+
+def stream_product_fact(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Run the streaming product fact over everything available and return the appended table."""
+    root = fresh_dir(spark, "stream_product_fact")
+    return read_product_fact(spark, _stream_fact_into(spark, table_dir, root))
+
+
+def stream_hourly_actions(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Run the hourly event counter over the product event stream and return its current counts."""
+    root = fresh_dir(spark, "stream_hourly_actions")
+    events = read_stream(spark, table_dir, "product_event")
+    _await(shourly.start_hourly_actions(events, f"{root}/counts", f"{root}/checkpoint"))
+    return shourly.read_hourly_actions(spark, f"{root}/counts")
+
+
+def ingest_tracker_events(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Validate, deduplicate and land the tracker envelope stream; return the landed events."""
+    root = fresh_dir(spark, "ingest")
+    payload = read_stream(spark, table_dir, "tracker_payload")
+    _await(*singest.start_ingest(payload, root, f"{root}/checkpoints"))
+    return singest.landed_events(spark, root)
+
+
+def stream_segment_kpis(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Stream the product fact, keep per-segment pre-aggregates current, and report the KPIs."""
+    root = fresh_dir(spark, "stream_segment_kpis")
+    fact_dir = _stream_fact_into(spark, table_dir, root)
+    segments, brand, category = _segment_tables(spark, table_dir)
+    rules = seg.segment_rules(segments, brand, category)
+    fact_stream = spark.readStream.schema(PRODUCT_FACT_SCHEMA).parquet(fact_dir)
+    _await(skpis.start_segment_grain(fact_stream, rules, f"{root}/grain", f"{root}/checkpoints/grain"))
+    return skpis.read_segment_kpis(spark, f"{root}/grain", segments)

@@ -82,7 +82,7 @@ def _bounds_filter(fact: DataFrame, rules: DataFrame) -> tuple[DataFrame, int]:
     stats = rules.agg(F.count(F.lit(1)).alias("n"), F.min("min_price").alias("lo"),
                       F.max("max_price").alias("hi"), F.min("min_date").alias("since")).first()
     if not stats["n"] or stats["lo"] is None or stats["hi"] is None or stats["since"] is None:
-        return fact.limit(0), int(stats["n"] or 0)
+        return fact.where(F.lit(False)), int(stats["n"] or 0)
     day_after = stats["since"] + dt.timedelta(days=1)
     narrowed = fact.where(
         F.col("gender").isNotNull()
@@ -168,7 +168,7 @@ def segment_events(fact: DataFrame, gender: str, brands: list[str], categories:
     return fact.where(cond)
 
 
-def _segment_grain(matched: DataFrame) -> DataFrame:
+def segment_grain(matched: DataFrame) -> DataFrame:
     """Matched rows collapsed per segment, contact tuple, user and year."""
     is_checkout = F.col("action") == "checkout"
     return (matched
@@ -187,7 +187,12 @@ def segment_kpis(matched: DataFrame, segments: DataFrame, lifespan_factor: int =
 
     A segment with no matched rows still gets a row, with every figure 0.
     """
-    grain = _segment_grain(matched)
+    return kpis_from_grain(segment_grain(matched), segments, lifespan_factor)
+
+
+def kpis_from_grain(grain: DataFrame, segments: DataFrame, lifespan_factor: int = LIFESPAN_FACTOR) -> DataFrame:
+    """Segment KPIs from per (segment, contact, user, year) counts, which batch and
+    streaming jobs both maintain."""
     earliest = (grain.groupBy("segment_id", "year").agg(F.sum("orders").alias("orders"))
                 .where(F.col("orders") > 0)
                 .groupBy("segment_id")
