@@ -73,6 +73,13 @@ def segment_rules(segments: DataFrame, brand: DataFrame, category: DataFrame) ->
                     "min_date", "any_brand", "brand_names", "any_category", "category_names"))
 
 
+def _start_of_next_day(day: dt.date) -> dt.datetime:
+    """The first instant (UTC) whose date is after ``day``: interaction_date > day as a time bound
+    the Parquet reader can apply to event times."""
+    after = day + dt.timedelta(days=1)
+    return dt.datetime(after.year, after.month, after.day, tzinfo=dt.timezone.utc)
+
+
 def _bounds_filter(fact: DataFrame, rules: DataFrame) -> tuple[DataFrame, int]:
     """Prefilter the fact with the union of all rules' price and date bounds.
 
@@ -83,12 +90,10 @@ def _bounds_filter(fact: DataFrame, rules: DataFrame) -> tuple[DataFrame, int]:
                       F.max("max_price").alias("hi"), F.min("min_date").alias("since")).first()
     if not stats["n"] or stats["lo"] is None or stats["hi"] is None or stats["since"] is None:
         return fact.where(F.lit(False)), int(stats["n"] or 0)
-    day_after = stats["since"] + dt.timedelta(days=1)
     narrowed = fact.where(
         F.col("gender").isNotNull()
         & F.col("price").between(F.lit(stats["lo"]), F.lit(stats["hi"]))
-        & (F.col("root_tstamp") >= F.lit(dt.datetime(day_after.year, day_after.month, day_after.day,
-                                                       tzinfo=dt.timezone.utc)))
+        & (F.col("root_tstamp") >= F.lit(_start_of_next_day(stats["since"])))
         & (F.col("interaction_date") > F.lit(stats["since"])))
     return narrowed, int(stats["n"])
 
@@ -160,6 +165,7 @@ def segment_events(fact: DataFrame, gender: str, brands: list[str], categories:
     """
     cond = ((F.col("gender") == F.lit(gender.lower()))
             & F.col("price").between(F.lit(Decimal(str(min_price))), F.lit(Decimal(str(max_price))))
+            & (F.col("root_tstamp") >= F.lit(_start_of_next_day(since)))
             & (F.col("interaction_date") > F.lit(since)))
     if brands:
         cond = cond & F.col("brand_name").isin(list(brands))
