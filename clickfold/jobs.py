@@ -397,8 +397,7 @@ def shred_envelopes(spark: SparkSession, table_dir: str) -> DataFrame:
     payload = read_table(spark, table_dir, "tracker_payload")
     valid = env.with_reason(payload).where(F.col("reason").isNull()).drop("reason")
     root = fresh_dir(spark, "landed")
-    for table, rows in env.shred(valid).items():
-        write_table(rows, f"{root}/{table}")
+    env.land(valid, root)
     return spark.read.parquet(f"{root}/product_entity")
 
 

@@ -75,11 +75,25 @@ def product_fact_from(tables: dict[str, DataFrame], hour_offset: int = HOUR_OFFS
                               tables["device_context"], tables["geo_context"], hour_offset)
 
 
+def by_date_for_write(fact: DataFrame) -> DataFrame:
+    """Rebalance rows on interaction_date before a date-partitioned write.
+
+    Without it every task of the join writes one file per date it holds, so the
+    file count grows with tasks times dates. The rebalance hint lets AQE group each
+    date into few files while splitting an unusually large date over several tasks.
+    """
+    return fact.hint("rebalance", "interaction_date")
+
+
 def write_product_fact(fact: DataFrame, path: str, show: bool = True) -> None:
-    """Write the fact partitioned by interaction_date; an existing table is never replaced."""
+    """Write the fact partitioned by interaction_date; an existing table is never replaced.
+
+    The preview (five rows and the schema) is printed from the written table, which
+    reads a few rows of one file instead of computing the joins a second time.
+    """
+    write_table(by_date_for_write(fact), path, mode="errorifexists", partition_by=["interaction_date"])
     if show:
-        preview(fact)
-    write_table(fact, path, mode="errorifexists", partition_by=["interaction_date"])
+        preview(read_product_fact(fact.sparkSession, path))
 
 
 def read_product_fact(spark: SparkSession, path: str) -> DataFrame:
