@@ -1,6 +1,7 @@
 """Event emission rules on a small made-up action log."""
 
 import datetime as dt
+from decimal import Decimal
 
 from clickfold.operators.emit import RAW_ACTION_SCHEMA, USER_DOC_SCHEMA, emit_product_events
 from clickfold.schemas import PRODUCT_DOC
@@ -20,8 +21,8 @@ def test_emission_rules(spark):
     ], RAW_ACTION_SCHEMA)
     users = spark.createDataFrame([("u1", "An", "Le", "an@example.com", "1 Street", "0900")], USER_DOC_SCHEMA)
     docs = spark.createDataFrame([
-        (1, "Tee", None, "Kiri", "t-shirts", "male", True, 4.0, 3, "2021-05-01", None, None, ((9.5,),), ["S", "M"], []),
-        (2, "Cap", None, "Kiri", "hats", "unisex", True, 4.0, 3, "2021-05-01", None, None, ((5.0,),), [], []),
+        (1, "Tee", None, "Kiri", "t-shirts", "male", True, 4.0, 3, "2021-05-01", None, None, ((Decimal("9.50"),),), ["S", "M"], []),
+        (2, "Cap", None, "Kiri", "hats", "unisex", True, 4.0, 3, "2021-05-01", None, None, ((Decimal("5.00"),),), [], []),
     ], PRODUCT_DOC)
     got = {r["root_id"]: r for r in emit_product_events(actions, docs, users).collect()}
     assert sorted(got) == ["a1", "a3", "a4", "a5-0", "a5-1"]
