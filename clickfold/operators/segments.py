@@ -19,12 +19,14 @@ holding most of the fact never funnels raw rows into one task.
 
 from __future__ import annotations
 
-import datetime as dt
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickfold.functions.metrics import ratio
+from clickfold.functions.predicates import (
+    brand_in, category_in, gender_is, interacted_after, price_between,
+)
 from clickfold.schemas import PRODUCT_FACT_COLUMNS
 
 # Largest rule table joined by broadcast; beyond it the keyed shuffle join is used.
@@ -73,13 +75,6 @@ def segment_rules(segments: DataFrame, brand: DataFrame, category: DataFrame) ->
                     "min_date", "any_brand", "brand_names", "any_category", "category_names"))
 
 
-def _start_of_next_day(day: dt.date) -> dt.datetime:
-    """The first instant (UTC) whose date is after ``day``: interaction_date > day as a time bound
-    the Parquet reader can apply to event times."""
-    after = day + dt.timedelta(days=1)
-    return dt.datetime(after.year, after.month, after.day, tzinfo=dt.timezone.utc)
-
-
 def _bounds_filter(fact: DataFrame, rules: DataFrame) -> tuple[DataFrame, int]:
     """Prefilter the fact with the union of all rules' price and date bounds.
 
@@ -93,8 +88,7 @@ def _bounds_filter(fact: DataFrame, rules: DataFrame) -> tuple[DataFrame, int]:
     narrowed = fact.where(
         F.col("gender").isNotNull()
         & F.col("price").between(F.lit(stats["lo"]), F.lit(stats["hi"]))
-        & (F.col("root_tstamp") >= F.lit(_start_of_next_day(stats["since"])))
-        & (F.col("interaction_date") > F.lit(stats["since"])))
+        & interacted_after(stats["since"]))
     return narrowed, int(stats["n"])
 
 
@@ -163,15 +157,8 @@ def segment_events(fact: DataFrame, gender: str, brands: list[str], categories:
     An empty brand or category list means no restriction; the gender parameter is
     lower-cased, the fact's gender is not.
     """
-    cond = ((F.col("gender") == F.lit(gender.lower()))
-            & F.col("price").between(F.lit(Decimal(str(min_price))), F.lit(Decimal(str(max_price))))
-            & (F.col("root_tstamp") >= F.lit(_start_of_next_day(since)))
-            & (F.col("interaction_date") > F.lit(since)))
-    if brands:
-        cond = cond & F.col("brand_name").isin(list(brands))
-    if categories:
-        cond = cond & F.col("category").isin(list(categories))
-    return fact.where(cond)
+    return fact.where(gender_is(gender) & brand_in(brands) & category_in(categories)
+                      & price_between(min_price, max_price) & interacted_after(since))
 
 
 def segment_grain(matched: DataFrame) -> DataFrame:
@@ -184,10 +171,6 @@ def segment_grain(matched: DataFrame) -> DataFrame:
                  F.sum(F.when(is_checkout, F.col("price"))).alias("revenue")))
 
 
-def _ratio(num: Column, den: Column) -> Column:
-    return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))
-
-
 def segment_kpis(matched: DataFrame, segments: DataFrame, lifespan_factor: int = LIFESPAN_FACTOR) -> DataFrame:
     """Customers, buyers, orders, revenue and the derived value ratios for every saved segment.
 
@@ -220,23 +203,23 @@ def kpis_from_grain(grain: DataFrame, segments: DataFrame, lifespan_factor: int
                     F.coalesce("orders", zero).alias("orders"),
                     F.coalesce("revenue", F.lit(0)).cast("decimal(20,2)").alias("revenue"),
                     F.coalesce("earliest_year_orders", zero).cast("long").alias("earliest_year_orders")))
-    aov = _ratio(F.col("revenue"), F.col("orders"))
-    frequency = _ratio(F.col("orders"), F.col("customers"))
-    lifespan = _ratio(F.col("earliest_year_orders") * F.lit(lifespan_factor), F.col("customers"))
+    aov = ratio(F.col("revenue"), F.col("orders"))
+    frequency = ratio(F.col("orders"), F.col("customers"))
+    lifespan = ratio(F.col("earliest_year_orders") * F.lit(lifespan_factor), F.col("customers"))
     return (base
             .withColumn("avg_order_value", aov)
             .withColumn("purchase_frequency", frequency)
             .withColumn("customer_lifespan", lifespan)
             .withColumn("lifetime_value",
                         F.col("avg_order_value") * F.col("purchase_frequency") * F.col("customer_lifespan"))
-            .withColumn("conversion_rate", _ratio(F.col("orders"), F.col("events"))))
+            .withColumn("conversion_rate", ratio(F.col("orders"), F.col("events"))))
 
 
 def round_half_even(value: Column, places: int = 2) -> Column:
     return F.bround(value, places).cast(f"decimal(20,{places})")
 
 
-def _exact_ratio(num: Column, den: Column) -> Column:
+def _exactratio(num: Column, den: Column) -> Column:
     """num / den in exact decimal arithmetic, 0 when den is 0."""
     return F.when(den > 0, num.cast("decimal(38,2)") / den.cast("decimal(20,0)")).otherwise(F.lit(0))
 
@@ -251,10 +234,10 @@ def rounded_kpis(kpis: DataFrame) -> DataFrame:
     dashboard shows it (0.194 gives 19, 0.425 gives 42).
     """
     customers = F.col("customers")
-    ltv = _exact_ratio(F.col("revenue") * F.col("earliest_year_orders") * F.lit(LIFESPAN_FACTOR),
+    ltv = _exactratio(F.col("revenue") * F.col("earliest_year_orders") * F.lit(LIFESPAN_FACTOR),
                        customers * customers)
-    aov = _exact_ratio(F.col("revenue"), F.col("orders"))
-    conversion = _exact_ratio(F.col("orders"), F.col("events"))
+    aov = _exactratio(F.col("revenue"), F.col("orders"))
+    conversion = _exactratio(F.col("orders"), F.col("events"))
     return kpis.select(
         "segment_id", "segment_name", "customers", "revenue",
         round_half_even(ltv).alias("lifetime_value"),

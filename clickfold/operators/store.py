@@ -95,6 +95,16 @@ def init_segment_store(spark: SparkSession, root: str, brand: DataFrame, categor
     return stored_dimensions(spark, root)
 
 
+def seed_brands(spark: SparkSession, rows: list[tuple[int, str]]) -> DataFrame:
+    """A brand dimension from (brand_id, brand_name) pairs."""
+    return spark.createDataFrame(rows, BRAND)
+
+
+def seed_categories(spark: SparkSession, rows: list[tuple[int, str]]) -> DataFrame:
+    """A category dimension from (category_id, name) pairs."""
+    return spark.createDataFrame(rows, CATEGORY)
+
+
 def read_brand(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(BRAND).parquet(f"{root}/brand")
 
