@@ -181,21 +181,33 @@ def segment_kpis(matched: DataFrame, segments: DataFrame, lifespan_factor: int =
 
 def kpis_from_grain(grain: DataFrame, segments: DataFrame, lifespan_factor: int = LIFESPAN_FACTOR) -> DataFrame:
     """Segment KPIs from per (segment, contact, user, year) counts, which batch and
-    streaming jobs both maintain."""
-    earliest = (grain.groupBy("segment_id", "year").agg(F.sum("orders").alias("orders"))
-                .where(F.col("orders") > 0)
-                .groupBy("segment_id")
-                .agg(F.min_by("orders", "year").alias("earliest_year_orders")))
-    totals = grain.groupBy("segment_id").agg(
-        F.sum("events").alias("events"),
-        F.count_distinct(F.struct(*CONTACT_COLUMNS)).alias("customers"),
-        F.count_distinct(F.when(F.col("orders") > 0, F.col("user_id"))).alias("buyers"),
-        F.sum("orders").alias("orders"),
-        F.sum("revenue").alias("revenue"))
+    streaming jobs both maintain.
+
+    One grouping-sets aggregation gives, per segment, its yearly sums, its distinct
+    contact tuples and its distinct users; one more aggregation per segment turns
+    them into totals, distinct counts and the earliest year's orders. The plan is a
+    single linear chain, so the fact and the match are computed once.
+    """
+    per_set = (grain.groupingSets([["segment_id", "year"], ["segment_id", *CONTACT_COLUMNS],
+                                   ["segment_id", "user_id"]],
+                                  "segment_id", "year", *CONTACT_COLUMNS, "user_id")
+               .agg(F.sum("events").alias("events"), F.sum("orders").alias("orders"),
+                    F.sum("revenue").alias("revenue"),
+                    (F.grouping("year") == 0).alias("is_year"),
+                    (F.grouping("email") == 0).alias("is_contact"),
+                    (F.grouping("user_id") == 0).alias("is_user")))
+    year_with_orders = F.col("is_year") & (F.col("orders") > 0)
+    totals = per_set.groupBy("segment_id").agg(
+        F.sum(F.when(F.col("is_year"), F.col("events"))).alias("events"),
+        F.count_if(F.col("is_contact")).alias("customers"),
+        F.count_if(F.col("is_user") & F.col("user_id").isNotNull() & (F.col("orders") > 0)).alias("buyers"),
+        F.sum(F.when(F.col("is_year"), F.col("orders"))).alias("orders"),
+        F.sum(F.when(F.col("is_year"), F.col("revenue"))).alias("revenue"),
+        F.min_by(F.when(year_with_orders, F.col("orders")),
+                 F.when(year_with_orders, F.col("year"))).alias("earliest_year_orders"))
     zero = F.lit(0).cast("long")
     base = (segments.select("segment_id", "segment_name")
             .join(totals, "segment_id", "left")
-            .join(earliest, "segment_id", "left")
             .select("segment_id", "segment_name",
                     F.coalesce("events", zero).alias("events"),
                     F.coalesce("customers", zero).alias("customers"),
