@@ -24,55 +24,65 @@ from clickfold.schemas import PRODUCT_FACT_COLUMNS
 from clickfold.sources.tables import preview, write_table
 
 
-def project_geo(geo: DataFrame) -> DataFrame:
+KEYS = ("root_id",)
+
+
+def project_geo(geo: DataFrame, keys=KEYS) -> DataFrame:
     """Event id and coordinates."""
-    return geo.select("root_id", "latitude", "longitude")
+    return geo.select(*keys, "latitude", "longitude")
 
 
-def project_device(device: DataFrame) -> DataFrame:
+def project_device(device: DataFrame, keys=KEYS) -> DataFrame:
     """Event id and the device, browser and operating system names."""
-    return device.select("root_id", "device_name", "agent_name", "operating_system_name")
+    return device.select(*keys, "device_name", "agent_name", "operating_system_name")
 
 
-def project_event(event: DataFrame, hour_offset: int = HOUR_OFFSET) -> DataFrame:
+def project_event(event: DataFrame, hour_offset: int = HOUR_OFFSET, keys=KEYS) -> DataFrame:
     """Event id, time, action and target, plus the UTC calendar columns."""
     ts = F.col("root_tstamp")
-    return (event.select("root_id", "root_tstamp", "action", "target")
+    extra = [] if "root_tstamp" in keys else ["root_tstamp"]
+    return (event.select(*keys, *extra, "action", "target")
             .withColumns(calendar_columns(ts, hour_offset)))
 
 
-def project_product(product: DataFrame) -> DataFrame:
+def project_product(product: DataFrame, keys=KEYS) -> DataFrame:
     """The ten product attributes of the fact; the production date parsed strictly."""
     return product.select(
-        "root_id", "product_id", "brand_name", "category", "gender", "price", "product_name",
+        *keys, "product_id", "brand_name", "category", "gender", "price", "product_name",
         strict_date(F.col("production_date")).alias("production_date"),
         "rating", "size", "total_reviews",
     )
 
 
-def project_user(user: DataFrame) -> DataFrame:
+def project_user(user: DataFrame, keys=KEYS) -> DataFrame:
     """Event id, contact fields and the full name (NULL when a name part is NULL)."""
     return user.select(
-        "root_id", "user_id", "address", "email", "phone",
+        *keys, "user_id", "address", "email", "phone",
         full_name(F.col("user_name"), F.col("user_last_name")).alias("user_full_name"),
     )
 
 
 def build_product_fact(product_event: DataFrame, product_entity: DataFrame, user_entity: DataFrame,
                        device_context: DataFrame, geo_context: DataFrame,
-                       hour_offset: int = HOUR_OFFSET) -> DataFrame:
-    """Join the five entity tables into the 30-column product fact (lazy)."""
-    joined = (project_user(user_entity)
-              .join(project_product(product_entity), "root_id")
-              .join(project_event(product_event, hour_offset), "root_id")
-              .join(project_device(device_context), "root_id")
-              .join(project_geo(geo_context), "root_id"))
+                       hour_offset: int = HOUR_OFFSET, keys=KEYS) -> DataFrame:
+    """Join the five entity tables into the 30-column product fact (lazy).
+
+    ``keys`` are the join columns: the event id, or the event id and event time
+    (all entity rows of one tracked event carry its time), which lets a streaming
+    join drop state once a watermark passes.
+    """
+    keys = list(keys)
+    joined = (project_user(user_entity, keys)
+              .join(project_product(product_entity, keys), keys)
+              .join(project_event(product_event, hour_offset, keys), keys)
+              .join(project_device(device_context, keys), keys)
+              .join(project_geo(geo_context, keys), keys))
     return joined.withColumnRenamed("root_id", "root_id_event").select(*PRODUCT_FACT_COLUMNS)
 
 
-def product_fact_from(tables: dict[str, DataFrame], hour_offset: int = HOUR_OFFSET) -> DataFrame:
+def product_fact_from(tables: dict[str, DataFrame], hour_offset: int = HOUR_OFFSET, keys=KEYS) -> DataFrame:
     return build_product_fact(tables["product_event"], tables["product_entity"], tables["user_entity"],
-                              tables["device_context"], tables["geo_context"], hour_offset)
+                              tables["device_context"], tables["geo_context"], hour_offset, keys)
 
 
 def by_date_for_write(fact: DataFrame) -> DataFrame:
