@@ -263,3 +263,68 @@ def log_searches(normalized: DataFrame, results: DataFrame) -> DataFrame:
             .select("request_id", "brand", "category", "gender", "max_price",
                     F.col("date").alias("min_production_date"), F.col("search").alias("search_text"),
                     F.coalesce("shown", F.lit(0)).cast("int").alias("match_product")))
+
+
+# ---------------------------------------------------------------- one request at a time
+
+def catalog_facets(products: DataFrame, brand: str = ANY, category: str = ANY, gender: str = ANY) -> DataFrame:
+    """Exact brand, category and gender filters, each skipped when 'all'."""
+    for column, value in (("brand", brand), ("category", category), ("gender", gender)):
+        if value != ANY:
+            products = products.where(F.col(column) == F.lit(value))
+    return products
+
+
+def catalog_text(products: DataFrame, text: str) -> DataFrame:
+    """Case-insensitive substring of name, brand or category; skipped when empty."""
+    if not text:
+        return products
+    needle = F.lit(text.lower())
+    return products.where(F.exists(F.array(F.lower("name"), F.lower("brand"), F.lower("category")),
+                                   lambda field: F.coalesce(field.contains(needle), F.lit(False))))
+
+
+def catalog_in_stock(products: DataFrame) -> DataFrame:
+    return products.where(F.col("in_stock"))
+
+
+def catalog_max_price(products: DataFrame, price: str, max_price: int | None) -> DataFrame:
+    """Inclusive price ceiling unless the price filter is 'all'; a ceiling without a number shows nothing."""
+    if price == ANY:
+        return products
+    if max_price is None:
+        return products.where(F.lit(False))
+    return products.where(F.col("price") <= F.lit(max_price))
+
+
+def catalog_produced_on(products: DataFrame, date: str) -> DataFrame:
+    """Products whose production timestamp text equals the requested ISO date; skipped when ''."""
+    return products.where(F.col("production") == F.lit(date)) if date else products
+
+
+def catalog_page(products: DataFrame, sort_order: str, page: int) -> DataFrame:
+    """Sort (by price when any order is given, else by id), take page ``page`` of ten, and
+    re-sort the page by descending price unless the order is '', 'asc' or 'price low'."""
+    if page < 1:
+        return products.where(F.lit(False)).select("product_id", "price", F.lit(0).alias("position"))
+    if sort_order:
+        ordered = products.orderBy(F.col("price").asc_nulls_last(), "product_id")
+    else:
+        ordered = products.orderBy("product_id")
+    shown = ordered.offset((page - 1) * PAGE_SIZE).limit(PAGE_SIZE).select("product_id", "price")
+    if sort_order in ASCENDING_ORDERS:
+        order = [F.col("price").asc_nulls_last(), "product_id"] if sort_order else ["product_id"]
+    else:
+        order = [F.col("price").desc_nulls_last(), "product_id"]
+    return shown.withColumn("position", F.row_number().over(Window.orderBy(*order)))
+
+
+def search_one(docs: DataFrame, request: dict) -> DataFrame:
+    """The page of one normalized request (a row of :func:`normalize_requests` as a dict)."""
+    products = catalog_facets(catalog_products(docs), request["brand"], request["category"], request["gender"])
+    products = catalog_text(products, request["search"])
+    if request["in_stock"]:
+        products = catalog_in_stock(products)
+    products = catalog_max_price(products, request["price"], request["max_price"])
+    products = catalog_produced_on(products, request["date"])
+    return catalog_page(products, request["sort_order"], request["page"])

@@ -23,3 +23,20 @@ def test_normalize_odd_urls(spark):
     assert got["d"]["search"] == " tee " and got["d"]["date"] == "2020-10-28T00:00:00.000Z"
     assert got["d"]["max_price"] is None and got["d"]["page"] == 1
     assert got["e"]["gender"] == "" and got["e"]["page"] == 12 and got["e"]["in_stock"] and got["e"]["max_price"] is None
+
+
+def test_ranked_lists_equal_one_request_search(spark):
+    import oracle
+    from pyspark.sql import functions as F
+    from clickfold.sources.tables import read_table
+
+    table_dir = oracle.data_dir("sf0.01")
+    docs = read_table(spark, table_dir, "product_doc")
+    normalized = catalog.normalize_requests(read_table(spark, table_dir, "shop_request"))
+    pages = catalog.search_catalog(normalized, docs)
+    sample = normalized.orderBy("request_id").limit(25).collect()
+    for request in sample:
+        alone = sorted((r["position"], r["product_id"]) for r in catalog.search_one(docs, request.asDict()).collect())
+        batch = sorted((r["position"], r["product_id"])
+                       for r in pages.where(F.col("request_id") == request["request_id"]).collect())
+        assert alone == batch, request["request_id"]
