@@ -59,6 +59,20 @@ def segment_kpis(spark: SparkSession, table_dir: str) -> DataFrame:
     return seg.segment_kpis(matched, segments)
 
 
+def segment_kpis_by_quantity(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Segment KPIs with revenue counted as unit price times cart line quantity."""
+    segments, brand, category = _segment_tables(spark, table_dir)
+    fact = product_fact_from(product_inputs(spark, table_dir), with_quantity=True)
+    matched = seg.match_segments(fact, seg.segment_rules(segments, brand, category))
+    return seg.segment_kpis(matched, segments, use_quantity=True)
+
+
+def repeat_buyers(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per saved segment, buyers who check out in more than one calendar month."""
+    matched, segments = _matched(spark, table_dir)
+    return seg.repeat_buyers(matched, segments)
+
+
 def segment_kpis_rounded(spark: SparkSession, table_dir: str) -> DataFrame:
     """Segment KPIs as the dashboard shows them: money to cents, conversion in whole percent."""
     return seg.rounded_kpis(segment_kpis(spark, table_dir))

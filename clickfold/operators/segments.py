@@ -94,8 +94,12 @@ def _bounds_filter(fact: DataFrame, rules: DataFrame) -> tuple[DataFrame, int]:
 
 def match_segments(fact: DataFrame, rules: DataFrame,
                    broadcast_limit: int = BROADCAST_RULE_LIMIT) -> DataFrame:
-    """Fact rows paired with every segment whose rule they satisfy (fact columns + segment_id)."""
+    """Fact rows paired with every segment whose rule they satisfy (fact columns + segment_id).
+
+    Columns beyond the standard fact (such as quantity) are carried along.
+    """
     narrowed, n_rules = _bounds_filter(fact, rules)
+    carried = [c for c in fact.columns if c not in PRODUCT_FACT_COLUMNS]
     if n_rules <= broadcast_limit:
         f = narrowed.alias("f")
         r = F.broadcast(rules).alias("r")
@@ -106,11 +110,11 @@ def match_segments(fact: DataFrame, rules: DataFrame,
                 & F.col("f.price").between(F.col("r.min_price"), F.col("r.max_price"))
                 & (F.col("f.interaction_date") > F.col("r.min_date")))
         return (f.join(r, cond, "inner")
-                .select(*[F.col(f"f.{c}") for c in PRODUCT_FACT_COLUMNS], F.col("r.segment_id")))
-    return _match_by_keys(narrowed, rules)
+                .select(*[F.col(f"f.{c}") for c in PRODUCT_FACT_COLUMNS + carried], F.col("r.segment_id")))
+    return _match_by_keys(narrowed, rules, carried)
 
 
-def _match_by_keys(fact: DataFrame, rules: DataFrame) -> DataFrame:
+def _match_by_keys(fact: DataFrame, rules: DataFrame, carried: list[str]) -> DataFrame:
     """Shuffle-join form of the match for very large rule tables.
 
     Each rule becomes one key row per (brand, category) name pair, with an "any"
@@ -142,7 +146,7 @@ def _match_by_keys(fact: DataFrame, rules: DataFrame) -> DataFrame:
             & F.col("f.price").between(F.col("r.min_price"), F.col("r.max_price"))
             & (F.col("f.interaction_date") > F.col("r.min_date")))
     return (f.join(r, cond, "inner")
-            .select(*[F.col(f"f.{col}") for col in PRODUCT_FACT_COLUMNS], F.col("r.segment_id")))
+            .select(*[F.col(f"f.{col}") for col in PRODUCT_FACT_COLUMNS + carried], F.col("r.segment_id")))
 
 
 def matched_pairs(matched: DataFrame) -> DataFrame:
@@ -161,22 +165,48 @@ def segment_events(fact: DataFrame, gender: str, brands: list[str], categories:
                       & price_between(min_price, max_price) & interacted_after(since))
 
 
-def segment_grain(matched: DataFrame) -> DataFrame:
-    """Matched rows collapsed per segment, contact tuple, user and year."""
+def segment_grain(matched: DataFrame, use_quantity: bool = False) -> DataFrame:
+    """Matched rows collapsed per segment, contact tuple, user and year.
+
+    Revenue sums the unit price of checkout rows; with ``use_quantity`` it sums
+    price times the cart line quantity instead (the fact must carry quantity).
+    """
     is_checkout = F.col("action") == "checkout"
+    amount = (F.col("price") * F.coalesce(F.col("quantity"), F.lit(0))) if use_quantity else F.col("price")
     return (matched
             .groupBy("segment_id", *CONTACT_COLUMNS, "user_id", "year")
             .agg(F.count(F.lit(1)).alias("events"),
                  F.count_if(is_checkout).alias("orders"),
-                 F.sum(F.when(is_checkout, F.col("price"))).alias("revenue")))
+                 F.sum(F.when(is_checkout, amount)).alias("revenue")))
 
 
-def segment_kpis(matched: DataFrame, segments: DataFrame, lifespan_factor: int = LIFESPAN_FACTOR) -> DataFrame:
+def segment_kpis(matched: DataFrame, segments: DataFrame, lifespan_factor: int = LIFESPAN_FACTOR,
+                 use_quantity: bool = False) -> DataFrame:
     """Customers, buyers, orders, revenue and the derived value ratios for every saved segment.
 
     A segment with no matched rows still gets a row, with every figure 0.
     """
-    return kpis_from_grain(segment_grain(matched), segments, lifespan_factor)
+    return kpis_from_grain(segment_grain(matched, use_quantity), segments, lifespan_factor)
+
+
+def repeat_buyers(matched: DataFrame, segments: DataFrame) -> DataFrame:
+    """Per segment: buyers, and buyers with checkouts in more than one calendar month.
+
+    Checkouts are first reduced to distinct (segment, user, month) with map-side
+    combining, so a very active user adds one row per month, not per checkout.
+    """
+    months = (matched.where((F.col("action") == "checkout") & F.col("user_id").isNotNull())
+              .select("segment_id", "user_id", F.trunc("interaction_date", "month").alias("month"))
+              .distinct())
+    per_user = months.groupBy("segment_id", "user_id").agg(F.count(F.lit(1)).alias("months"))
+    counts = per_user.groupBy("segment_id").agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.count_if(F.col("months") > 1).alias("repeat_buyers"))
+    zero = F.lit(0).cast("long")
+    return (segments.select("segment_id").join(counts, "segment_id", "left")
+            .select("segment_id", F.coalesce("buyers", zero).alias("buyers"),
+                    F.coalesce("repeat_buyers", zero).alias("repeat_buyers"),
+                    ratio(F.coalesce("repeat_buyers", zero), F.coalesce("buyers", zero)).alias("repeat_share")))
 
 
 def kpis_from_grain(grain: DataFrame, segments: DataFrame, lifespan_factor: int = LIFESPAN_FACTOR) -> DataFrame:

@@ -45,12 +45,17 @@ def project_event(event: DataFrame, hour_offset: int = HOUR_OFFSET, keys=KEYS) -
             .withColumns(calendar_columns(ts, hour_offset)))
 
 
-def project_product(product: DataFrame, keys=KEYS) -> DataFrame:
-    """The ten product attributes of the fact; the production date parsed strictly."""
+def project_product(product: DataFrame, keys=KEYS, with_quantity: bool = False) -> DataFrame:
+    """The ten product attributes of the fact; the production date parsed strictly.
+
+    ``with_quantity`` also keeps the cart line quantity, which the standard fact
+    leaves out (each checkout row then counts as one unit).
+    """
+    extra = ["quantity"] if with_quantity else []
     return product.select(
         *keys, "product_id", "brand_name", "category", "gender", "price", "product_name",
         strict_date(F.col("production_date")).alias("production_date"),
-        "rating", "size", "total_reviews",
+        "rating", "size", "total_reviews", *extra,
     )
 
 
@@ -64,25 +69,31 @@ def project_user(user: DataFrame, keys=KEYS) -> DataFrame:
 
 def build_product_fact(product_event: DataFrame, product_entity: DataFrame, user_entity: DataFrame,
                        device_context: DataFrame, geo_context: DataFrame,
-                       hour_offset: int = HOUR_OFFSET, keys=KEYS) -> DataFrame:
+                       hour_offset: int = HOUR_OFFSET, keys=KEYS, optional_contexts: bool = False,
+                       with_quantity: bool = False) -> DataFrame:
     """Join the five entity tables into the 30-column product fact (lazy).
 
     ``keys`` are the join columns: the event id, or the event id and event time
     (all entity rows of one tracked event carry its time), which lets a streaming
-    join drop state once a watermark passes.
+    join drop state once a watermark passes. ``optional_contexts`` keeps events
+    that lack a device or location row (left joins, NULL columns) instead of
+    dropping them; ``with_quantity`` appends the cart line quantity column.
     """
     keys = list(keys)
+    context_join = "left" if optional_contexts else "inner"
     joined = (project_user(user_entity, keys)
-              .join(project_product(product_entity, keys), keys)
+              .join(project_product(product_entity, keys, with_quantity), keys)
               .join(project_event(product_event, hour_offset, keys), keys)
-              .join(project_device(device_context, keys), keys)
-              .join(project_geo(geo_context, keys), keys))
-    return joined.withColumnRenamed("root_id", "root_id_event").select(*PRODUCT_FACT_COLUMNS)
+              .join(project_device(device_context, keys), keys, context_join)
+              .join(project_geo(geo_context, keys), keys, context_join))
+    extra = ["quantity"] if with_quantity else []
+    return joined.withColumnRenamed("root_id", "root_id_event").select(*PRODUCT_FACT_COLUMNS, *extra)
 
 
-def product_fact_from(tables: dict[str, DataFrame], hour_offset: int = HOUR_OFFSET, keys=KEYS) -> DataFrame:
+def product_fact_from(tables: dict[str, DataFrame], hour_offset: int = HOUR_OFFSET, keys=KEYS,
+                      **options) -> DataFrame:
     return build_product_fact(tables["product_event"], tables["product_entity"], tables["user_entity"],
-                              tables["device_context"], tables["geo_context"], hour_offset, keys)
+                              tables["device_context"], tables["geo_context"], hour_offset, keys, **options)
 
 
 def by_date_for_write(fact: DataFrame) -> DataFrame:

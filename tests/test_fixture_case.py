@@ -64,3 +64,17 @@ def test_rounded_figures(spark, fact):
 def test_shop_funnel(fact):
     stages = {r["stage"]: r["events"] for r in reports.shop_funnel(fact).collect()}
     assert stages == {1: 12, 2: 2, 3: 1, 4: 8}
+
+
+def test_optional_contexts_keep_unlocated_events(spark):
+    fact = product_fact_from(fixtures.entity_tables(spark), optional_contexts=True, with_quantity=True)
+    rows = {r["root_id_event"]: r for r in fact.collect()}
+    assert len(rows) == 13 and rows["r13"]["latitude"] is None and rows["r3"]["quantity"] == 2
+
+
+def test_quantity_revenue(spark):
+    segments, brand, category = fixtures.segment_tables(spark)
+    fact = product_fact_from(fixtures.entity_tables(spark), with_quantity=True)
+    matched = seg.match_segments(fact, seg.segment_rules(segments, brand, category))
+    kpis = {r["segment_id"]: r for r in seg.segment_kpis(matched, segments, use_quantity=True).collect()}
+    assert float(kpis["s1"]["revenue"]) == 450.0
