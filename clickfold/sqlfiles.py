@@ -1,4 +1,4 @@
-"""Reference SQL kept beside the operators it checks.
+"""Result SQL kept beside the operators it checks.
 
 Each ``<name>.sql`` file states one result in plain SQL over the raw tables, so a
 second engine can recompute it independently of the Spark plan. A file may begin

@@ -1,4 +1,4 @@
-"""Run a job in Spark and its reference SQL in DuckDB, and compare as multisets."""
+"""Run a job in Spark and its expected-result SQL in DuckDB, and compare as multisets."""
 
 from __future__ import annotations
 

@@ -26,17 +26,16 @@ def test_normalize_odd_urls(spark):
 
 
 def test_ranked_lists_equal_one_request_search(spark):
-    import oracle
-    from pyspark.sql import functions as F
+    import expected
+    from collections import defaultdict
     from clickfold.sources.tables import read_table
 
-    table_dir = oracle.data_dir("sf0.01")
+    table_dir = expected.data_dir("sf0.001")
     docs = read_table(spark, table_dir, "product_doc")
     normalized = catalog.normalize_requests(read_table(spark, table_dir, "shop_request"))
-    pages = catalog.search_catalog(normalized, docs)
-    sample = normalized.orderBy("request_id").limit(25).collect()
-    for request in sample:
+    batch = defaultdict(list)
+    for r in catalog.search_catalog(normalized, docs).collect():
+        batch[r["request_id"]].append((r["position"], r["product_id"]))
+    for request in normalized.collect():
         alone = sorted((r["position"], r["product_id"]) for r in catalog.search_one(docs, request.asDict()).collect())
-        batch = sorted((r["position"], r["product_id"])
-                       for r in pages.where(F.col("request_id") == request["request_id"]).collect())
-        assert alone == batch, request["request_id"]
+        assert alone == sorted(batch[request["request_id"]]), request["request_id"]

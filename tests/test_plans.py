@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-import oracle
+import expected
 from clickfold import jobs
 
 PLANNED = ["segment_kpis", "segment_report", "match_segments", "segment_reach_approx", "shop_funnel",
@@ -19,19 +19,19 @@ def _plan(df, capsys) -> str:
 
 @pytest.mark.parametrize("job", PLANNED)
 def test_no_python_evaluation(spark, capsys, job):
-    plan = _plan(getattr(jobs, job)(spark, oracle.data_dir("sf0.001")), capsys)
+    plan = _plan(getattr(jobs, job)(spark, expected.data_dir("sf0.001")), capsys)
     assert not re.search(r"BatchEvalPython|ArrowEvalPython|PythonUDF|MapInPandas|FlatMapGroupsInPandas", plan)
 
 
 def test_segments_are_broadcast_and_scans_pruned(spark, capsys):
-    plan = _plan(jobs.match_segments(spark, oracle.data_dir("sf0.001")), capsys)
+    plan = _plan(jobs.match_segments(spark, expected.data_dir("sf0.001")), capsys)
     assert "BroadcastHashJoin" in plan and "BroadcastNestedLoopJoin" not in plan
     entity_scan = re.search(r"Location: [^\n]*product_entity.parquet\]\n(?:.*\n){0,2}ReadSchema: ([^\n]*)", plan)
     assert entity_scan and "quantity" not in entity_scan.group(1) and "is_in_stock" not in entity_scan.group(1)
 
 
 def test_literal_segment_filters_reach_the_scan(spark, capsys):
-    plan = _plan(jobs.segment_events(spark, oracle.data_dir("sf0.001")), capsys)
+    plan = _plan(jobs.segment_events(spark, expected.data_dir("sf0.001")), capsys)
     pushed = re.search(r"product_entity.parquet\]\nPushedFilters: \[([^\n]*)\]", plan)
     assert pushed and "EqualTo(gender,female)" in pushed.group(1) and "In(brand_name" in pushed.group(1)
     events = re.search(r"product_event.parquet\]\nPushedFilters: \[([^\n]*)\]", plan)

@@ -4,41 +4,41 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-import oracle
+import expected
 from clickfold import jobs
 from clickfold.plans.refresh import event_dates, refresh_product_fact
 from clickfold.sources.tables import product_inputs
 
 
 def test_refresh_laws(spark, tmp_path):
-    table_dir = oracle.data_dir("sf0.01")
+    table_dir = expected.data_dir("sf0.01")
     tables = product_inputs(spark, table_dir)
-    full = oracle.spark_rows(jobs.product_fact(spark, table_dir))
+    full = expected.spark_rows(jobs.product_fact(spark, table_dir))
     path = str(tmp_path / "fact")
 
     # an earlier run saw only the events up to mid 2023
     cutoff = dt.datetime(2023, 7, 1, tzinfo=dt.timezone.utc)
     early = dict(tables, product_event=tables["product_event"].where(F.col("root_tstamp") < F.lit(cutoff)))
     refresh_product_fact(spark, early, path, event_dates(tables["product_event"]))
-    first = oracle.spark_rows(jobs.product_fact(spark, table_dir).where(F.col("root_tstamp") < F.lit(cutoff)))
-    assert oracle.spark_rows(spark.read.parquet(path).select(*jobs.product_fact(spark, table_dir).columns)) == first
+    first = expected.spark_rows(jobs.product_fact(spark, table_dir).where(F.col("root_tstamp") < F.lit(cutoff)))
+    assert expected.spark_rows(spark.read.parquet(path).select(*jobs.product_fact(spark, table_dir).columns)) == first
 
     # refreshing two late dates adds exactly their rows and keeps every other date as it was
     late = [dt.date(2023, 7, 1), dt.date(2023, 7, 2)]
     after = refresh_product_fact(spark, tables, path, late)
-    expected = first + oracle.spark_rows(jobs.product_fact(spark, table_dir).where(F.col("interaction_date").isin(late)))
-    assert oracle.spark_rows(after) == expected
+    want = first + expected.spark_rows(jobs.product_fact(spark, table_dir).where(F.col("interaction_date").isin(late)))
+    assert expected.spark_rows(after) == want
 
     # running the same refresh again changes nothing; refreshing all dates gives the full fact
-    assert oracle.spark_rows(refresh_product_fact(spark, tables, path, late)) == expected
-    assert oracle.spark_rows(refresh_product_fact(spark, tables, path, event_dates(tables["product_event"]))) == full
+    assert expected.spark_rows(refresh_product_fact(spark, tables, path, late)) == want
+    assert expected.spark_rows(refresh_product_fact(spark, tables, path, event_dates(tables["product_event"]))) == full
 
 
 def test_build_refuses_to_overwrite(spark, tmp_path):
     import pytest
     from clickfold.plans.product_fact import write_product_fact
 
-    fact = jobs.product_fact(spark, oracle.data_dir("sf0.001"))
+    fact = jobs.product_fact(spark, expected.data_dir("sf0.001"))
     path = str(tmp_path / "fact")
     write_product_fact(fact, path, show=False)
     with pytest.raises(Exception):

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-import oracle
+import expected
 from clickfold import jobs
 from clickfold.operators import segments as seg
 from clickfold.sources.tables import read_table
@@ -11,7 +11,7 @@ from clickfold.sources.tables import read_table
 
 @pytest.fixture(scope="module")
 def parts(spark):
-    table_dir = oracle.data_dir("sf0.01")
+    table_dir = expected.data_dir("sf0.01")
     segments = read_table(spark, table_dir, "saved_segment")
     rules = seg.segment_rules(segments, read_table(spark, table_dir, "brand"),
                               read_table(spark, table_dir, "category"))

@@ -3,14 +3,14 @@
 import datetime as dt
 from decimal import Decimal
 
-import oracle
+import expected
 from clickfold.operators import store
 from clickfold.schemas import SAVED_SEGMENT
 from clickfold.sources.tables import read_table
 
 
 def _store(spark, tmp_path):
-    table_dir = oracle.data_dir("sf0.01")
+    table_dir = expected.data_dir("sf0.01")
     root = str(tmp_path / "store")
     dims = store.init_segment_store(spark, root, read_table(spark, table_dir, "brand"),
                                     read_table(spark, table_dir, "category"))

@@ -5,7 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-import oracle
+import expected
 from clickfold import jobs
 from clickfold.operators import envelopes as env
 from clickfold.operators import segments as seg
@@ -35,7 +35,7 @@ def _run(queries):
 
 @pytest.fixture(scope="module")
 def source():
-    return Path(oracle.data_dir("sf0.01"))
+    return Path(expected.data_dir("sf0.01"))
 
 
 def test_product_fact_stream_with_restart(spark, source, tmp_path):
@@ -48,8 +48,8 @@ def test_product_fact_stream_with_restart(spark, source, tmp_path):
         for name in facts.PRODUCT_TABLES:
             _stage(source, src, name, chunk)
     _run(facts.start_product_fact(facts.product_streams(spark, str(src), max_files=1), out, ck))
-    got = oracle.spark_rows(read_product_fact(spark, out))
-    assert got == oracle.spark_rows(jobs.product_fact(spark, str(source)))
+    got = expected.spark_rows(read_product_fact(spark, out))
+    assert got == expected.spark_rows(jobs.product_fact(spark, str(source)))
 
     # the KPIs kept from the fact stream, also run in two parts, equal the batch KPIs
     segments, brand, category = (read_table(spark, str(source), n) for n in ("saved_segment", "brand", "category"))
@@ -57,8 +57,8 @@ def test_product_fact_stream_with_restart(spark, source, tmp_path):
     grain, gck = str(tmp_path / "grain"), str(tmp_path / "gck")
     stream = spark.readStream.schema(PRODUCT_FACT_SCHEMA).option("maxFilesPerTrigger", "1").parquet(out)
     _run(segment_kpis.start_segment_grain(stream, rules, grain, gck))
-    streamed = oracle.spark_rows(segment_kpis.read_segment_kpis(spark, grain, segments))
-    assert streamed == oracle.spark_rows(jobs.segment_kpis(spark, str(source)))
+    streamed = expected.spark_rows(segment_kpis.read_segment_kpis(spark, grain, segments))
+    assert streamed == expected.spark_rows(jobs.segment_kpis(spark, str(source)))
 
 
 def test_bounded_state_fact_stream(spark, source, tmp_path):
@@ -69,8 +69,8 @@ def test_bounded_state_fact_stream(spark, source, tmp_path):
     out, ck = str(tmp_path / "fact"), str(tmp_path / "ck")
     streams = facts.product_streams(spark, str(src), max_files=1)
     _run(facts.start_product_fact(streams, out, ck, lateness="3650 days"))
-    got = oracle.spark_rows(read_product_fact(spark, out))
-    assert got == oracle.spark_rows(jobs.product_fact(spark, str(source)))
+    got = expected.spark_rows(read_product_fact(spark, out))
+    assert got == expected.spark_rows(jobs.product_fact(spark, str(source)))
 
 
 def test_hourly_counts_with_restart(spark, source, tmp_path):
@@ -81,8 +81,8 @@ def test_hourly_counts_with_restart(spark, source, tmp_path):
     for chunk in range(1, CHUNKS):
         _stage(source, src, "product_event", chunk)
     _run(hourly.start_hourly_actions(read_stream(spark, str(src), "product_event", 1), changes, ck))
-    got = oracle.spark_rows(hourly.read_hourly_actions(spark, changes))
-    want = oracle.spark_rows(hourly.hourly_counts(read_table(spark, str(source), "product_event")))
+    got = expected.spark_rows(hourly.read_hourly_actions(spark, changes))
+    want = expected.spark_rows(hourly.hourly_counts(read_table(spark, str(source), "product_event")))
     assert got == want
 
 
@@ -96,10 +96,10 @@ def test_ingest_with_restart(spark, source, tmp_path):
     _run(ingest.start_ingest(read_stream(spark, str(src), "tracker_payload", 1), root, ck))
     payload = read_table(spark, str(source), "tracker_payload")
     batch_winners = ingest.winners(payload)
-    assert (oracle.spark_rows(ingest.landed_envelopes(spark, root).select("event_id", "collector_tstamp"))
-            == oracle.spark_rows(batch_winners.select("event_id", "collector_tstamp")))
+    assert (expected.spark_rows(ingest.landed_envelopes(spark, root).select("event_id", "collector_tstamp"))
+            == expected.spark_rows(batch_winners.select("event_id", "collector_tstamp")))
     landed = ingest.landed_table(spark, root, "product_entity")
     shredded = env.shred(batch_winners)["product_entity"]
-    assert oracle.spark_rows(landed.select(*shredded.columns)) == oracle.spark_rows(shredded)
+    assert expected.spark_rows(landed.select(*shredded.columns)) == expected.spark_rows(shredded)
     rejected = spark.read.parquet(f"{root}/quarantine").count()
     assert rejected == env.quarantine(payload).count()
