@@ -36,3 +36,17 @@ def test_literal_segment_filters_reach_the_scan(spark, capsys):
     assert pushed and "EqualTo(gender,female)" in pushed.group(1) and "In(brand_name" in pushed.group(1)
     events = re.search(r"product_event.parquet\]\nPushedFilters: \[([^\n]*)\]", plan)
     assert events and "GreaterThanOrEqual(root_tstamp" in events.group(1)
+
+
+def test_matching_a_written_fact_prunes_date_partitions(spark, capsys, tmp_path):
+    from clickfold.operators import segments as seg
+    from clickfold.plans.product_fact import read_product_fact, write_product_fact
+    from clickfold.sources.tables import read_table
+
+    table_dir = expected.data_dir("sf0.001")
+    path = str(tmp_path / "fact")
+    write_product_fact(jobs.product_fact(spark, table_dir), path, show=False)
+    capsys.readouterr()
+    rules = seg.segment_rules(*(read_table(spark, table_dir, n) for n in ("saved_segment", "brand", "category")))
+    plan = _plan(seg.match_segments(read_product_fact(spark, path), rules), capsys)
+    assert re.search(r"PartitionFilters: \[[^\]]*interaction_date", plan)
