@@ -67,6 +67,12 @@ def segment_kpis_by_quantity(spark: SparkSession, table_dir: str) -> DataFrame:
     return seg.segment_kpis(matched, segments, use_quantity=True)
 
 
+def segment_daily_kpis(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Daily events, orders, revenue and conversion of every saved segment."""
+    matched, _ = _matched(spark, table_dir)
+    return seg.segment_daily_kpis(matched)
+
+
 def repeat_buyers(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per saved segment, buyers who check out in more than one calendar month."""
     matched, segments = _matched(spark, table_dir)

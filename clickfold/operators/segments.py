@@ -189,6 +189,21 @@ def segment_kpis(matched: DataFrame, segments: DataFrame, lifespan_factor: int =
     return kpis_from_grain(segment_grain(matched, use_quantity), segments, lifespan_factor)
 
 
+def segment_daily_kpis(matched: DataFrame) -> DataFrame:
+    """Per segment and interaction date: events, checkouts, checkout revenue and conversion.
+
+    Days without matched rows are absent. The grouping keys are low in cardinality
+    per segment, so partial aggregation shuffles one row per key and task.
+    """
+    is_checkout = F.col("action") == "checkout"
+    return (matched.groupBy("segment_id", "interaction_date")
+            .agg(F.count(F.lit(1)).alias("events"),
+                 F.count_if(is_checkout).alias("orders"),
+                 F.coalesce(F.sum(F.when(is_checkout, F.col("price"))), F.lit(0))
+                 .cast("decimal(20,2)").alias("revenue"))
+            .withColumn("conversion_rate", ratio(F.col("orders"), F.col("events"))))
+
+
 def repeat_buyers(matched: DataFrame, segments: DataFrame) -> DataFrame:
     """Per segment: buyers, and buyers with checkouts in more than one calendar month.
 
