@@ -25,15 +25,15 @@ from clickfold.plans import search_fact as sf
 from clickfold.plans.product_fact import (
     fact_join_coverage, product_fact_from, read_product_fact, write_product_fact,
 )
-from clickfold.plans.refresh import event_dates, refresh_product_fact
 from clickfold.plans.fact_schema import PRODUCT_FACT_SCHEMA
+from clickfold.plans.refresh import event_dates, refresh_product_fact
 from clickfold.session import fresh_dir
 from clickfold.streaming import facts as sfacts
 from clickfold.streaming import hourly as shourly
 from clickfold.streaming import ingest as singest
 from clickfold.streaming import segment_kpis as skpis
-from clickfold.streaming.sources import read_stream
 from clickfold.sources.tables import product_inputs, read_table, read_tables, write_table
+from clickfold.streaming.sources import read_stream
 
 
 def product_fact(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -151,9 +151,7 @@ def fact_join_coverage_report(spark: SparkSession, table_dir: str) -> DataFrame:
 def build_product_fact(spark: SparkSession, table_dir: str) -> DataFrame:
     """Daily batch job: build the product fact, print a preview, write it partitioned by
     date to a new table (never replacing one) and return the table as written."""
-    path = fresh_dir(spark, "product_fact")
-    write_product_fact(product_fact(spark, table_dir), path)
-    return read_product_fact(spark, path)
+    return write_product_fact(product_fact(spark, table_dir), fresh_dir(spark, "product_fact"))
 
 
 def refresh_product_fact_all_dates(spark: SparkSession, table_dir: str) -> DataFrame:

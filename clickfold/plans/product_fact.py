@@ -100,21 +100,27 @@ def by_date_for_write(fact: DataFrame) -> DataFrame:
     """Rebalance rows on interaction_date before a date-partitioned write.
 
     Without it every task of the join writes one file per date it holds, so the
-    file count grows with tasks times dates. The rebalance hint lets AQE group each
-    date into few files while splitting an unusually large date over several tasks.
+    file count grows with tasks times dates. The rebalance puts each date in one
+    shuffle partition, and AQE splits an unusually large date over several tasks.
+    The partition count is the session's shuffle partitions, so small inputs are
+    still written by many tasks in parallel instead of being coalesced into one.
     """
-    return fact.hint("rebalance", "interaction_date")
+    partitions = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return fact.hint("rebalance", partitions, "interaction_date")
 
 
-def write_product_fact(fact: DataFrame, path: str, show: bool = True) -> None:
-    """Write the fact partitioned by interaction_date; an existing table is never replaced.
+def write_product_fact(fact: DataFrame, path: str, show: bool = True) -> DataFrame:
+    """Write the fact partitioned by interaction_date and return the written table.
 
-    The preview (five rows and the schema) is printed from the written table, which
-    reads a few rows of one file instead of computing the joins a second time.
+    An existing table is never replaced. The preview (five rows and the schema) is
+    printed from the written table, which reads a few rows of one file instead of
+    computing the joins a second time.
     """
     write_table(by_date_for_write(fact), path, mode="errorifexists", partition_by=["interaction_date"])
+    written = read_product_fact(fact.sparkSession, path)
     if show:
-        preview(read_product_fact(fact.sparkSession, path))
+        preview(written)
+    return written
 
 
 def read_product_fact(spark: SparkSession, path: str) -> DataFrame:
