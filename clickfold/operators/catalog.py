@@ -183,19 +183,28 @@ def _grams(text: Column, n: int) -> Column:
 
 def text_matches(products: DataFrame, texts: DataFrame) -> DataFrame:
     """(product_id, text) for every lower-cased search text found in a product's
-    lower-cased name, brand or category, through a 1-to-3-gram index."""
+    lower-cased name, brand or category, through a 1-to-3-gram index.
+
+    Only grams a search text could be looked up by (a text of up to three
+    characters itself, else its trigrams) are kept from the products' grams, right
+    where they are generated, so the index shuffle carries a small fraction of them.
+    Each text is then joined to the products holding its rarest gram and checked
+    with an exact substring test.
+    """
+    short = texts.where(F.length("text") <= 3).select("text", F.col("text").alias("gram"))
+    trigrams = (texts.where(F.length("text") > 3)
+                .select("text", F.explode(_grams(F.col("text"), 3)).alias("gram")))
+    wanted = short.unionByName(trigrams).select("gram").distinct()
     fields = F.array(F.lower("name"), F.lower("brand"), F.lower("category"))
     hay = products.select("product_id", F.explode(F.filter(fields, lambda x: x.isNotNull())).alias("field"))
     index = (hay.select("product_id", F.explode(F.flatten(F.array(
         _grams(F.col("field"), 1), _grams(F.col("field"), 2), _grams(F.col("field"), 3)))).alias("gram"))
+        .join(wanted, "gram", "left_semi")
         .distinct())
     freq = index.groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
-    short = texts.where(F.length("text") <= 3).select("text", F.col("text").alias("gram"))
-    long_grams = (texts.where(F.length("text") > 3)
-                  .select("text", F.explode(_grams(F.col("text"), 3)).alias("gram"))
-                  .join(freq, "gram", "left")
-                  .groupBy("text").agg(F.min_by("gram", F.struct(F.coalesce("df", F.lit(0)), "gram")).alias("gram")))
-    chosen = short.unionByName(long_grams)
+    rarest = (trigrams.join(freq, "gram", "left")
+              .groupBy("text").agg(F.min_by("gram", F.struct(F.coalesce("df", F.lit(0)), "gram")).alias("gram")))
+    chosen = short.unionByName(rarest)
     candidates = chosen.join(index, "gram").select("text", "product_id").distinct()
     return (candidates.join(hay, "product_id")
             .where(F.col("field").contains(F.col("text")))
