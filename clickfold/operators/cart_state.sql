@@ -16,5 +16,5 @@ s AS (
     FROM a GROUP BY user_id, product_id
 )
 SELECT s.user_id, s.product_id, s.amount, s.unit_price,
-       (SELECT max(root_tstamp) FROM c WHERE c.user_id = s.user_id AND c.product_id = s.product_id) AS last_tstamp
+       timezone('UTC', (SELECT max(root_tstamp) FROM c WHERE c.user_id = s.user_id AND c.product_id = s.product_id)) AS last_tstamp
 FROM s WHERE amount > 0

@@ -11,7 +11,7 @@ WITH c AS (
            part.data AS d
     FROM c
 )
-SELECT root_id, root_tstamp, schema_vendor, schema_name, schema_format, schema_version,
+SELECT root_id, timezone('UTC', root_tstamp) AS root_tstamp, schema_vendor, schema_name, schema_format, schema_version,
        CAST(json_extract(d, '$.product_id') AS BIGINT) AS product_id,
        json_extract_string(d, '$.product_name') AS product_name,
        CAST(json_extract(d, '$.isInStock') AS BOOLEAN) AS is_in_stock,

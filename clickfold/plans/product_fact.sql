@@ -6,7 +6,7 @@ SELECT u.user_id, u.address, u.email, u.phone,
        CASE WHEN regexp_full_match(p.production_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
             THEN TRY_CAST(p.production_date AS DATE) END AS production_date,
        p.rating, p.size, p.total_reviews,
-       e.root_id AS root_id_event, e.root_tstamp, e.action, e.target,
+       e.root_id AS root_id_event, timezone('UTC', e.root_tstamp) AS root_tstamp, e.action, e.target,
        CAST(timezone('UTC', e.root_tstamp) AS DATE) AS interaction_date,
        CAST(year(timezone('UTC', e.root_tstamp)) AS INTEGER) AS year,
        CAST(month(timezone('UTC', e.root_tstamp)) AS INTEGER) AS month,

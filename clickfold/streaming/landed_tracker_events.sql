@@ -4,7 +4,7 @@ WITH w AS (
     SELECT event_id, arg_min({'t': collector_tstamp, 'event': event, 'context': context}, (collector_tstamp, event.data)) AS c
     FROM envelope_checks WHERE reason IS NULL GROUP BY event_id
 )
-SELECT event_id AS root_id, c.t AS root_tstamp,
+SELECT event_id AS root_id, timezone('UTC', c.t) AS root_tstamp,
        regexp_extract(c.event.schema, '^iglu:([^/]+)/([^/]+)/([^/]+)/([^/]+)$', 2) AS event_name,
        CASE WHEN regexp_extract(c.event.schema, '^iglu:([^/]+)/([^/]+)/([^/]+)/([^/]+)$', 2) = 'product_event'
             THEN json_extract_string(c.event.data, '$.action') END AS action,
