@@ -67,3 +67,22 @@ def test_query_string_round_trip(spark, pairs):
     assert got["search"] == last.get("search", "")
     assert got["sort_order"] == last.get("order", "")
     assert got["price"] == last.get("price", "all")
+
+
+def test_results_do_not_depend_on_session_zone(spark):
+    from clickfold.streaming.hourly import hourly_counts
+    from clickfold.sources.tables import read_table
+
+    table_dir = expected.data_dir("sf0.001")
+    before = spark.conf.get("spark.sql.session.timeZone")
+
+    def run():
+        return (expected.spark_rows(jobs.product_fact(spark, table_dir)),
+                expected.spark_rows(hourly_counts(read_table(spark, table_dir, "product_event"))),
+                expected.spark_rows(jobs.segment_daily_kpis(spark, table_dir)))
+    try:
+        utc = run()
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
+        assert run() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
