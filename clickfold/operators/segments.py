@@ -19,7 +19,6 @@ holding most of the fact never funnels raw rows into one task.
 
 from __future__ import annotations
 
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 

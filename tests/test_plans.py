@@ -50,3 +50,25 @@ def test_matching_a_written_fact_prunes_date_partitions(spark, capsys, tmp_path)
     rules = seg.segment_rules(*(read_table(spark, table_dir, n) for n in ("saved_segment", "brand", "category")))
     plan = _plan(seg.match_segments(read_product_fact(spark, path), rules), capsys)
     assert re.search(r"PartitionFilters: \[[^\]]*interaction_date", plan)
+
+
+def test_bucketed_entities_join_without_shuffle(spark, capsys, tmp_path):
+    import uuid
+
+    from clickfold.plans.layout import PRODUCT_SIDE, write_bucketed
+    from clickfold.plans.product_fact import product_fact_from
+    from clickfold.sources.tables import product_inputs
+
+    table_dir = expected.data_dir("sf0.001")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        bucketed = write_bucketed(spark, product_inputs(spark, table_dir), str(tmp_path / "entities"),
+                                  f"t{uuid.uuid4().hex[:8]}", buckets=4)
+        assert set(bucketed) == set(PRODUCT_SIDE)
+        fact = product_fact_from(bucketed)
+        plan = _plan(fact, capsys)
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        assert expected.spark_rows(fact) == expected.spark_rows(jobs.product_fact(spark, table_dir))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
