@@ -1,6 +1,6 @@
 """Command line: run one report over a table folder and write or show its result.
 
-    spark-submit --py-files clickfold.zip -m clickfold segment_kpis /data/shop --out /data/out/kpis
+    spark-submit --py-files clickfold.zip clickfold/__main__.py segment_kpis /data/shop --out /data/out/kpis
     python -m clickfold list
 """
 
