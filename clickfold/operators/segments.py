@@ -28,8 +28,10 @@ from clickfold.functions.predicates import (
 )
 from clickfold.schemas import PRODUCT_FACT_COLUMNS
 
-# Largest rule table joined by broadcast; beyond it the keyed shuffle join is used.
+# Largest rule table joined by broadcast (rules, and brand plus category names listed
+# over all rules); beyond either bound the keyed shuffle join is used.
 BROADCAST_RULE_LIMIT = 50_000
+BROADCAST_NAME_LIMIT = 2_000_000
 # Customer lifespan is the earliest year's orders scaled by this factor, per customer.
 LIFESPAN_FACTOR = 20
 # Theta sketches keep every hash below 2**14 distinct values, so small counts are exact.
@@ -74,32 +76,35 @@ def segment_rules(segments: DataFrame, brand: DataFrame, category: DataFrame) ->
                     "min_date", "any_brand", "brand_names", "any_category", "category_names"))
 
 
-def _bounds_filter(fact: DataFrame, rules: DataFrame) -> tuple[DataFrame, int]:
+def _bounds_filter(fact: DataFrame, rules: DataFrame) -> tuple[DataFrame, int, int]:
     """Prefilter the fact with the union of all rules' price and date bounds.
 
     The bounds are literals by the time the plan runs, so Catalyst pushes them
-    through the fact joins into the Parquet scans.
+    through the fact joins into the Parquet scans. Also returns the rule count and
+    the number of names the rules list, which bound the size of a broadcast.
     """
     stats = rules.agg(F.count(F.lit(1)).alias("n"), F.min("min_price").alias("lo"),
-                      F.max("max_price").alias("hi"), F.min("min_date").alias("since")).first()
-    if not stats["n"] or stats["lo"] is None or stats["hi"] is None or stats["since"] is None:
-        return fact.where(F.lit(False)), int(stats["n"] or 0)
+                      F.max("max_price").alias("hi"), F.min("min_date").alias("since"),
+                      F.sum(F.size("brand_names") + F.size("category_names")).alias("names")).first()
+    n, names = int(stats["n"] or 0), int(stats["names"] or 0)
+    if not n or stats["lo"] is None or stats["hi"] is None or stats["since"] is None:
+        return fact.where(F.lit(False)), n, names
     narrowed = fact.where(
         F.col("gender").isNotNull()
         & F.col("price").between(F.lit(stats["lo"]), F.lit(stats["hi"]))
         & interacted_after(stats["since"]))
-    return narrowed, int(stats["n"])
+    return narrowed, n, names
 
 
-def match_segments(fact: DataFrame, rules: DataFrame,
-                   broadcast_limit: int = BROADCAST_RULE_LIMIT) -> DataFrame:
+def match_segments(fact: DataFrame, rules: DataFrame, broadcast_limit: int = BROADCAST_RULE_LIMIT,
+                   name_limit: int = BROADCAST_NAME_LIMIT) -> DataFrame:
     """Fact rows paired with every segment whose rule they satisfy (fact columns + segment_id).
 
     Columns beyond the standard fact (such as quantity) are carried along.
     """
-    narrowed, n_rules = _bounds_filter(fact, rules)
+    narrowed, n_rules, n_names = _bounds_filter(fact, rules)
     carried = [c for c in fact.columns if c not in PRODUCT_FACT_COLUMNS]
-    if n_rules <= broadcast_limit:
+    if n_rules <= broadcast_limit and n_names <= name_limit:
         f = narrowed.alias("f")
         r = F.broadcast(rules).alias("r")
         cond = ((F.col("f.gender") == F.col("r.gender_key"))
