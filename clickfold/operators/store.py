@@ -213,10 +213,17 @@ def prepare_definitions(definitions: DataFrame, brand: DataFrame, category: Data
 
 
 def create_segments(spark: SparkSession, root: str, definitions: DataFrame) -> DataFrame:
-    """Validate a batch of definitions and add the accepted ones to the store in one snapshot."""
+    """Validate a batch of definitions and add the accepted ones to the store in one snapshot.
+
+    Besides the name checks, a definition whose id is already stored, or that
+    repeats an id within the batch, is rejected, so segment ids stay a key.
+    """
     current = read_segments(spark, root)
     verdicts = validate_segments(definitions, current)
-    accepted = definitions.join(verdicts.where("accepted").select("segment_id"), "segment_id", "left_semi")
+    repeated = definitions.groupBy("segment_id").count().where(F.col("count") > 1).select("segment_id")
+    accepted = (definitions.join(verdicts.where("accepted").select("segment_id"), "segment_id", "left_semi")
+                .join(current.select("segment_id"), "segment_id", "left_anti")
+                .join(repeated, "segment_id", "left_anti"))
     ready = prepare_definitions(accepted, read_brand(spark, root), read_category(spark, root))
     return write_snapshot(spark, root, current.unionByName(ready))
 

@@ -46,6 +46,10 @@ def test_create_then_delete(spark, tmp_path):
                                   ("g", "Autumn", "Male", Decimal("1"), Decimal("2"), dt.date(2024, 1, 1), [], [])],
                                  SAVED_SEGMENT)
     assert sorted(r["segment_id"] for r in store.create_segments(spark, root, more).collect()) == ["a", "e", "g"]
+    # an id that is already stored is rejected even with a fresh name
+    again = spark.createDataFrame([("a", "Winter", "Male", Decimal("1"), Decimal("2"), dt.date(2024, 1, 1), [], [])],
+                                  SAVED_SEGMENT)
+    assert store.create_segments(spark, root, again).where("segment_name = 'Winter'").count() == 0
     left = store.delete_segments(spark, root, ["e", "missing"])
     assert sorted(r["segment_id"] for r in left.collect()) == ["a", "g"]
 
