@@ -27,3 +27,27 @@ def test_previous_value_matches_window(spark):
     w = Window.partitionBy("g").orderBy("x", "id").rowsBetween(Window.unboundedPreceding, -1)
     want = df.withColumn("prev", F.last("v", ignorenulls=True).over(w))
     assert sorted(got.select("id", "prev").collect()) == sorted(want.select("id", "prev").collect())
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+rows = st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(0, 5),
+                          st.one_of(st.none(), st.integers(0, 9))), min_size=1, max_size=40)
+
+
+@settings(max_examples=15, deadline=None)
+@given(rows)
+def test_generated_groups_match_brute_force(spark, data):
+    df = spark.createDataFrame([(g, x, i, v) for i, (g, x, v) in enumerate(data)], "g string, x int, id int, v int")
+    numbered = {r["id"]: r["rn"] for r in group_row_number(df, ["g"], [F.col("x"), F.col("id")], "rn", 3).collect()}
+    previous = {r["id"]: r["p"] for r in group_previous_value(df, ["g"], [F.col("x"), F.col("id")], "v", "p", 3).collect()}
+    ordered = sorted(((g, x, i, v) for i, (g, x, v) in enumerate(data)), key=lambda t: (t[0], t[1], t[2]))
+    last, count, group = None, 0, None
+    for g, x, i, v in ordered:
+        if g != group:
+            group, count, last = g, 0, None
+        count += 1
+        assert numbered[i] == count and previous[i] == last
+        if v is not None:
+            last = v
