@@ -13,6 +13,7 @@ def spark(tmp_path_factory):
     from pyspark.sql import SparkSession
 
     checkpoints = tmp_path_factory.mktemp("checkpoints")
+    warehouse = tmp_path_factory.mktemp("warehouse")
     session = (SparkSession.builder.master("local[*]")
                .appName("clickfold-tests")
                .config("spark.sql.shuffle.partitions", "8")
@@ -20,6 +21,7 @@ def spark(tmp_path_factory):
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.checkpoint.dir", str(checkpoints))
+               .config("spark.sql.warehouse.dir", str(warehouse))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     yield session
