@@ -72,3 +72,15 @@ def test_bucketed_entities_join_without_shuffle(spark, capsys, tmp_path):
         assert expected.spark_rows(fact) == expected.spark_rows(jobs.product_fact(spark, table_dir))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_refreshing_some_dates_bounds_the_event_scan(spark, capsys):
+    import datetime as dt
+
+    from clickfold.plans.refresh import rows_for_dates
+    from clickfold.sources.tables import product_inputs
+
+    tables = product_inputs(spark, expected.data_dir("sf0.001"))
+    plan = _plan(rows_for_dates(spark, tables, [dt.date(2023, 7, 1), dt.date(2023, 7, 3)]), capsys)
+    events = re.search(r"product_event.parquet\]\nPushedFilters: \[([^\n]*)\]", plan)
+    assert events and "GreaterThanOrEqual(root_tstamp" in events.group(1) and "LessThan(root_tstamp" in events.group(1)
