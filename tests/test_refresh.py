@@ -43,3 +43,14 @@ def test_build_refuses_to_overwrite(spark, tmp_path):
     write_product_fact(fact, path, show=False)
     with pytest.raises(Exception):
         write_product_fact(fact, path, show=False)
+
+
+def test_bounding_every_table_by_event_time(spark):
+    import datetime as dt
+
+    from clickfold.plans.refresh import rows_for_dates
+
+    tables = product_inputs(spark, expected.data_dir("sf0.01"))
+    days = [dt.date(2023, 7, 1), dt.date(2024, 2, 29)]
+    exact = expected.spark_rows(rows_for_dates(spark, tables, days))
+    assert exact and expected.spark_rows(rows_for_dates(spark, tables, days, same_event_time=True)) == exact
