@@ -59,9 +59,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:
             configured = None
     if not configured:
-        current = sc._jsc.sc().getCheckpointDir()
-        if current.isDefined():
-            configured = os.path.dirname(current.get().rstrip("/"))
+        current = sc.getCheckpointDir()
+        if current:
+            configured = os.path.dirname(current.rstrip("/"))
     if configured:
         return configured.rstrip("/")
     if not sc.master.startswith("local"):
