@@ -12,7 +12,6 @@ sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 def spark(tmp_path_factory):
     from pyspark.sql import SparkSession
 
-    checkpoints = tmp_path_factory.mktemp("checkpoints")
     warehouse = tmp_path_factory.mktemp("warehouse")
     session = (SparkSession.builder.master("local[*]")
                .appName("clickfold-tests")
@@ -20,10 +19,11 @@ def spark(tmp_path_factory):
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
-               .config("spark.checkpoint.dir", str(checkpoints))
                .config("spark.sql.warehouse.dir", str(warehouse))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
+    if not (session.sparkContext.getConf().get("spark.checkpoint.dir") or session.sparkContext.getCheckpointDir()):
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
     session.stop()
 
