@@ -27,7 +27,7 @@ from clickfold.plans.product_fact import (
 )
 from clickfold.plans.fact_schema import PRODUCT_FACT_SCHEMA
 from clickfold.plans.refresh import event_dates, refresh_product_fact
-from clickfold.session import fresh_dir
+from clickfold.session import checkpoint_root, fresh_dir
 from clickfold.streaming import facts as sfacts
 from clickfold.streaming import hourly as shourly
 from clickfold.streaming import ingest as singest
@@ -378,24 +378,32 @@ def log_searches(spark: SparkSession, table_dir: str) -> DataFrame:
     return cat.log_searches(normalized, results)
 
 
-def _basket_events(spark: SparkSession, table_dir: str) -> DataFrame:
+def _basket_events(spark: SparkSession, table_dir: str, materialize: bool = False) -> DataFrame:
+    """Cleaned events for replaying carts and wishlists.
+
+    State replay reads the events twice (last reset per pair, then the additions
+    after it); ``materialize`` writes the small projected event set once to the
+    checkpoint folder so the three-table cleanup and join are not computed twice.
+    """
+    checkpoint_root(spark)
     t = read_tables(spark, table_dir, "product_event", "product_entity", "user_entity")
-    return bsk.basket_events(t["product_event"], t["product_entity"], t["user_entity"])
+    events = bsk.basket_events(t["product_event"], t["product_entity"], t["user_entity"])
+    return events.checkpoint(eager=True) if materialize else events
 
 
 def cart_state(spark: SparkSession, table_dir: str) -> DataFrame:
     """Open cart lines of every user, replayed from cart events."""
-    return bsk.cart_state(_basket_events(spark, table_dir))
+    return bsk.cart_state(_basket_events(spark, table_dir, materialize=True))
 
 
 def cart_totals(spark: SparkSession, table_dir: str) -> DataFrame:
     """Lines, items and value of every open cart."""
-    return bsk.cart_totals(bsk.cart_state(_basket_events(spark, table_dir)))
+    return bsk.cart_totals(bsk.cart_state(_basket_events(spark, table_dir, materialize=True)))
 
 
 def wishlist_state(spark: SparkSession, table_dir: str) -> DataFrame:
     """Wishlist entries of every user, replayed from wishlist events."""
-    return bsk.wishlist_state(_basket_events(spark, table_dir))
+    return bsk.wishlist_state(_basket_events(spark, table_dir, materialize=True))
 
 
 def wishlist_membership(spark: SparkSession, table_dir: str) -> DataFrame:
