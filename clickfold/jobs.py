@@ -73,6 +73,12 @@ def segment_daily_kpis(spark: SparkSession, table_dir: str) -> DataFrame:
     return seg.segment_daily_kpis(matched)
 
 
+def segment_monthly_customers(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Distinct customers and buyers of every saved segment per calendar month."""
+    matched, _ = _matched(spark, table_dir)
+    return seg.segment_monthly_customers(matched)
+
+
 def repeat_buyers(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per saved segment, buyers who check out in more than one calendar month."""
     matched, segments = _matched(spark, table_dir)

@@ -208,6 +208,26 @@ def segment_daily_kpis(matched: DataFrame) -> DataFrame:
             .withColumn("conversion_rate", ratio(F.col("orders"), F.col("events"))))
 
 
+def segment_monthly_customers(matched: DataFrame) -> DataFrame:
+    """Per segment and calendar month: distinct contact tuples and distinct buyers.
+
+    Matched rows are first reduced per (segment, month, contact, user) with
+    map-side combining; one grouping-sets pass then yields the distinct contacts
+    and the distinct users of each month, counted per segment and month.
+    """
+    month = F.trunc("interaction_date", "month").alias("month")
+    grain = (matched.groupBy("segment_id", month, *CONTACT_COLUMNS, "user_id")
+             .agg(F.count_if(F.col("action") == "checkout").alias("orders")))
+    per_set = (grain.groupingSets([["segment_id", "month", *CONTACT_COLUMNS], ["segment_id", "month", "user_id"]],
+                                  "segment_id", "month", *CONTACT_COLUMNS, "user_id")
+               .agg(F.sum("orders").alias("orders"),
+                    (F.grouping("email") == 0).alias("is_contact"),
+                    (F.grouping("user_id") == 0).alias("is_user")))
+    return (per_set.groupBy("segment_id", "month")
+            .agg(F.count_if(F.col("is_contact")).alias("customers"),
+                 F.count_if(F.col("is_user") & F.col("user_id").isNotNull() & (F.col("orders") > 0)).alias("buyers")))
+
+
 def repeat_buyers(matched: DataFrame, segments: DataFrame) -> DataFrame:
     """Per segment: buyers, and buyers with checkouts in more than one calendar month.
 
