@@ -446,9 +446,25 @@ def _await(*queries) -> None:
             raise query.exception()
 
 
+def _stream_session(spark: SparkSession) -> SparkSession:
+    """A session for starting streaming queries, sharing the caller's SparkContext.
+
+    A streaming query fixes its number of state partitions when it first starts, and
+    every stateful operator keeps one state store per partition. The child session
+    sets that number to the cluster's default parallelism (its total task slots)
+    rather than inheriting a batch shuffle setting, and leaves the caller's session
+    settings untouched.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism))
+    session.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
+    return session
+
+
 def _stream_fact_into(spark: SparkSession, table_dir: str, root: str) -> str:
     out = f"{root}/fact"
-    _await(sfacts.start_product_fact(sfacts.product_streams(spark, table_dir), out, f"{root}/checkpoints/fact"))
+    session = _stream_session(spark)
+    _await(sfacts.start_product_fact(sfacts.product_streams(session, table_dir), out, f"{root}/checkpoints/fact"))
     return out
 
 
@@ -461,7 +477,7 @@ def stream_product_fact(spark: SparkSession, table_dir: str) -> DataFrame:
 def stream_hourly_actions(spark: SparkSession, table_dir: str) -> DataFrame:
     """Run the hourly event counter over the product event stream and return its current counts."""
     root = fresh_dir(spark, "stream_hourly_actions")
-    events = read_stream(spark, table_dir, "product_event")
+    events = read_stream(_stream_session(spark), table_dir, "product_event")
     _await(shourly.start_hourly_actions(events, f"{root}/counts", f"{root}/checkpoint"))
     return shourly.read_hourly_actions(spark, f"{root}/counts")
 
@@ -469,7 +485,7 @@ def stream_hourly_actions(spark: SparkSession, table_dir: str) -> DataFrame:
 def ingest_tracker_events(spark: SparkSession, table_dir: str) -> DataFrame:
     """Validate, deduplicate and land the tracker envelope stream; return the landed events."""
     root = fresh_dir(spark, "ingest")
-    payload = read_stream(spark, table_dir, "tracker_payload")
+    payload = read_stream(_stream_session(spark), table_dir, "tracker_payload")
     _await(*singest.start_ingest(payload, root, f"{root}/checkpoints"))
     return singest.landed_events(spark, root)
 
@@ -478,8 +494,9 @@ def stream_segment_kpis(spark: SparkSession, table_dir: str) -> DataFrame:
     """Stream the product fact, keep per-segment pre-aggregates current, and report the KPIs."""
     root = fresh_dir(spark, "stream_segment_kpis")
     fact_dir = _stream_fact_into(spark, table_dir, root)
-    segments, brand, category = _segment_tables(spark, table_dir)
+    session = _stream_session(spark)
+    segments, brand, category = _segment_tables(session, table_dir)
     rules = seg.segment_rules(segments, brand, category)
-    fact_stream = spark.readStream.schema(PRODUCT_FACT_SCHEMA).parquet(fact_dir)
+    fact_stream = session.readStream.schema(PRODUCT_FACT_SCHEMA).parquet(fact_dir)
     _await(skpis.start_segment_grain(fact_stream, rules, f"{root}/grain", f"{root}/checkpoints/grain"))
-    return skpis.read_segment_kpis(spark, f"{root}/grain", segments)
+    return skpis.read_segment_kpis(spark, f"{root}/grain", _segment_tables(spark, table_dir)[0])
