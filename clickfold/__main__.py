@@ -26,6 +26,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="write the result here as Parquet (otherwise show 20 rows)")
     parser.add_argument("--mode", default="errorifexists", help="save mode for --out")
     parser.add_argument("--master", help="Spark master, when not set by spark-submit")
+    parser.add_argument("--explain", action="store_true", help="print the physical plan instead of running")
     args = parser.parse_args(argv)
 
     available = reports()
@@ -37,7 +38,9 @@ def main(argv: list[str] | None = None) -> None:
         parser.error(f"unknown report {args.report!r} or missing table folder; try 'list'")
     spark = build_session(master=args.master)
     result = available[args.report](spark, args.tables)
-    if args.out:
+    if args.explain:
+        result.explain(mode="formatted")
+    elif args.out:
         result.write.mode(args.mode).parquet(args.out)
     else:
         result.show(20, truncate=False)

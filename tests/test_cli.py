@@ -14,3 +14,8 @@ def test_writes_a_report(spark, tmp_path):
     out = str(tmp_path / "stats")
     main(["segment_stats", expected.data_dir("sf0.001"), "--out", out])
     assert spark.read.parquet(out).count() == 1
+
+
+def test_explains_a_report(spark, capsys):
+    main(["hex_density", expected.data_dir("sf0.001"), "--explain"])
+    assert "HashAggregate" in capsys.readouterr().out
