@@ -84,3 +84,23 @@ def test_refreshing_some_dates_bounds_the_event_scan(spark, capsys):
     plan = _plan(rows_for_dates(spark, tables, [dt.date(2023, 7, 1), dt.date(2023, 7, 3)]), capsys)
     events = re.search(r"product_event.parquet\]\nPushedFilters: \[([^\n]*)\]", plan)
     assert events and "GreaterThanOrEqual(root_tstamp" in events.group(1) and "LessThan(root_tstamp" in events.group(1)
+
+
+BATCH_REPORTS = [
+    "product_fact", "fact_join_coverage_report", "segment_kpis", "segment_kpis_rounded", "match_segments",
+    "segment_events", "segment_customers", "segment_checkouts_by_year", "segment_action_counts", "segment_report",
+    "segment_funnel", "segment_reach_approx", "segment_hourly_actions", "segment_daily_kpis",
+    "segment_monthly_customers", "repeat_buyers", "segment_kpis_by_quantity", "action_counts", "shop_funnel",
+    "funnel_percent", "gender_counts", "gender_share", "checkouts_by_rating", "checkout_breakdowns", "hourly_actions",
+    "hourly_pivot", "hour_histogram", "hour_density", "event_locations", "hex_density", "search_term_counts",
+    "list_segments", "describe_segments", "resolve_segment_names", "validate_segments", "check_segment_store",
+    "cascade_dimension_delete", "segment_stats", "product_entities", "product_display_fields", "normalize_requests",
+    "search_catalog", "log_searches", "cart_state", "cart_totals", "wishlist_state", "wishlist_membership",
+    "validate_envelopes", "to_envelopes",
+]
+
+
+@pytest.mark.parametrize("job", BATCH_REPORTS)
+def test_no_cross_joins(spark, capsys, job):
+    plan = _plan(getattr(jobs, job)(spark, expected.data_dir("sf0.001")), capsys)
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
