@@ -1,0 +1 @@
+"""Column expressions: UTC calendar parts, text helpers, segment predicates, value ratios, basket helpers."""

@@ -1,0 +1 @@
+"""Segments, KPIs, reports, catalog search, baskets, envelopes, segment store and ranking helpers."""

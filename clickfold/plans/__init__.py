@@ -1,0 +1 @@
+"""Batch jobs that build, write, refresh and lay out the fact tables."""

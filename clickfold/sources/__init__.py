@@ -1,0 +1 @@
+"""Reading and writing tables: Parquet, JSON documents, JDBC, parameterized SQL."""
