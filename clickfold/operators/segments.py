@@ -386,13 +386,13 @@ def segment_reach_approx(matched: DataFrame, segments: DataFrame,
     sketches = (matched
                 .select("segment_id", contact.alias("contact"), buyer.alias("buyer"))
                 .groupBy("segment_id")
-                .agg(F.expr(f"theta_sketch_agg(contact, {lg_entries})").alias("cs"),
-                     F.expr(f"theta_sketch_agg(buyer, {lg_entries})").alias("bs")))
+                .agg(F.theta_sketch_agg("contact", lg_entries).alias("cs"),
+                     F.theta_sketch_agg("buyer", lg_entries).alias("bs")))
     zero = F.lit(0).cast("long")
     estimates = sketches.select(
         "segment_id",
-        F.expr("theta_sketch_estimate(cs)").cast("long").alias("customers"),
-        F.expr("theta_sketch_estimate(bs)").cast("long").alias("buyers"))
+        F.theta_sketch_estimate("cs").cast("long").alias("customers"),
+        F.theta_sketch_estimate("bs").cast("long").alias("buyers"))
     return (segments.select("segment_id").join(estimates, "segment_id", "left")
             .select("segment_id", F.coalesce("customers", zero).alias("customers"),
                     F.coalesce("buyers", zero).alias("buyers")))
