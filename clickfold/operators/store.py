@@ -202,7 +202,7 @@ def prepare_definitions(definitions: DataFrame, brand: DataFrame, category: Data
            .unionByName(_unknown_members(definitions, "category_ids", category, "category_id"))
            .select("segment_id").distinct())
     return (definitions.join(bad, "segment_id", "left_anti")
-            .select(F.coalesce("segment_id", F.expr("uuid()")).alias("segment_id"),
+            .select(F.coalesce("segment_id", F.uuid()).alias("segment_id"),
                     "segment_name",
                     F.coalesce("gender", F.lit(DEFAULT_GENDER)).alias("gender"),
                     F.coalesce("min_price", F.lit(DEFAULT_MIN_PRICE)).cast("decimal(10,2)").alias("min_price"),
