@@ -68,3 +68,15 @@ def test_validation_reasons(spark):
                                   "segment_id string, segment_name string")
     got = {r["segment_id"]: r["reason"] for r in store.validate_segments(batch).collect()}
     assert got == {"1": None, "2": "empty_name", "3": "duplicate_name", "0": None, "4": None}
+
+
+def test_definition_without_id_gets_a_uuid(spark):
+    import re
+
+    table_dir = expected.data_dir("sf0.001")
+    # a made-up definition without an id, for the test
+    batch = spark.createDataFrame([(None, "New", None, None, None, None, [1], [1000])], SAVED_SEGMENT)
+    row = store.prepare_definitions(batch, read_table(spark, table_dir, "brand"),
+                                    read_table(spark, table_dir, "category")).first()
+    assert re.fullmatch(r"[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}", row["segment_id"])
+    assert row["gender"] == "Female" and row["min_date"] == dt.date(2022, 1, 1)
