@@ -54,3 +54,12 @@ def test_reach_estimates_within_tolerance(spark, parts):
                 assert r[field] == truth
             else:
                 assert abs(r[field] - truth) <= 0.05 * truth
+
+
+def test_keyed_join_equals_broadcast_join_on_odd_rows(spark):
+    table_dir = expected.data_dir("odd")
+    segments = read_table(spark, table_dir, "saved_segment")
+    rules = seg.segment_rules(segments, read_table(spark, table_dir, "brand"), read_table(spark, table_dir, "category"))
+    fact = jobs.product_fact(spark, table_dir)
+    broadcast = _pairs(seg.match_segments(fact, rules))
+    assert broadcast and broadcast == _pairs(seg.match_segments(fact, rules, broadcast_limit=0))
