@@ -54,3 +54,14 @@ def test_bounding_every_table_by_event_time(spark):
     days = [dt.date(2023, 7, 1), dt.date(2024, 2, 29)]
     exact = expected.spark_rows(rows_for_dates(spark, tables, days))
     assert exact and expected.spark_rows(rows_for_dates(spark, tables, days, same_event_time=True)) == exact
+
+
+def test_date_partitioned_write_makes_one_file_per_small_date(spark, tmp_path):
+    from pathlib import Path
+
+    from clickfold.plans.product_fact import write_product_fact
+
+    path = tmp_path / "fact"
+    write_product_fact(jobs.product_fact(spark, expected.data_dir("sf0.001")), str(path), show=False)
+    per_date = [len(list(d.glob("*.parquet"))) for d in Path(path).iterdir() if d.name.startswith("interaction_date=")]
+    assert per_date and max(per_date) == 1
