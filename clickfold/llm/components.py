@@ -1,0 +1,36 @@
+"""Connected components of a link table, in rounds of distributed joins."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clickfold.session import checkpoint_root
+
+
+def component_roots(links: DataFrame) -> DataFrame:
+    """(node, root) of every node in ``links`` (columns a, b); the root is the smallest node reachable.
+
+    Each round hangs the larger neighbours of a node, and then its smaller ones, under the
+    smallest neighbour, so trees flatten in about log(n) rounds. Rounds are cut by
+    checkpoints in the shared folder. A node with very many links is one row per link
+    throughout; nothing is gathered per node. Roots are listed too; null ends are ignored.
+    """
+    checkpoint_root(links.sparkSession)
+    edges = (links.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+             .distinct().checkpoint())
+    seen = None
+    while True:
+        both = edges.union(edges.select("v", "u"))
+        lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        hung = (both.where("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+        under = hung.groupBy("u").agg(F.min("v").alias("m"))
+        pairs = hung.join(under, "u")
+        edges = (pairs.select(F.col("v").alias("u"), F.col("m").alias("v")).where("u != v")
+                 .union(under.select("u", "m")).distinct().checkpoint())
+        state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == seen:
+            break
+        seen = state
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("root")).union(
+        edges.select("v", "v").distinct())
