@@ -11,6 +11,7 @@ numbered by content.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,13 +19,14 @@ from pyspark.sql import functions as F
 from clickfold.session import checkpoint_root
 
 BLOCK_CHARS = 4096
-WHITE_SPACE = "[\\x20\\x09-\\x0D]+"
+WHITE_SPACE = " \n\t\r\v\f"
 LEVELS = 40  # pairs of pairs of ... of blocks: more than any text can hold
 
 
 def squeezed(text: str = "text") -> Column:
     """A text without white space; a null text is empty."""
-    return F.coalesce(F.regexp_replace(text, WHITE_SPACE, ""), F.lit(""))
+    return reduce(lambda held, sign: F.replace(held, F.lit(sign), F.lit("")), WHITE_SPACE,
+                  F.coalesce(F.col(text), F.lit("")))
 
 
 def blocks(text: Column, size: int) -> Column:
@@ -63,7 +65,7 @@ def find_copies(docs: DataFrame, block_chars: int = BLOCK_CHARS, name: Callable[
         F.char_length("plain").alias("length")))
     rows = (named.select(F.monotonically_increasing_id().alias("row"), "doc_id", "n_chars",
                          F.sha2("plain", 256).alias("text_sha256"), "name").checkpoint())
-    shared = (named.select("name", F.posexplode("blocks").alias("at", "block")).distinct()
+    shared = (named.select("name", F.posexplode_outer("blocks").alias("at", "block")).distinct()
               .groupBy("name", "at").count().where("count > 1").select("name").distinct().checkpoint())
     if shared.isEmpty():
         identified = rows.withColumn("number", F.lit(0))
