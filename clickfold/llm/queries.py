@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickfold.llm import copies, fingerprints, licenses, lines, packing, personal, quality, tokens, toxicity
+from clickfold.llm import copies, fingerprints, licenses, lines, packing, personal, quality, repeats, tokens, toxicity
 from clickfold.sources.tables import table_path
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -28,6 +28,11 @@ def token_round_trip(spark: SparkSession, table_dir: str) -> DataFrame:
     return tokens.round_trip(spark, _table(spark, table_dir), vocabulary_path())
 
 
+def repeated_text(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How much of every document repeats long strings from elsewhere."""
+    return repeats.repeat_report(_table(spark, table_dir))
+
+
 def fingerprint_groups(spark: SparkSession, table_dir: str) -> DataFrame:
     """Near-duplicate groups of documents by SimHash."""
     return fingerprints.fingerprint_groups(_table(spark, table_dir))
