@@ -25,8 +25,7 @@ from clickfold.session import checkpoint_root
 
 WINDOW = 400
 GRAM = 8           # bytes that decide on a boundary
-SPACING = 48       # mean distance of boundaries
-PHRASES = 5        # a run is known by so many phrases at most
+SPACINGS = 64, 6   # mean distance of boundaries; the finer ones serve windows that hold less than two of the others
 _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
 
@@ -61,22 +60,22 @@ def runs(data: bytes, window: int) -> tuple[np.ndarray, ...]:
     if len(data) < window:
         return tuple(np.empty(0, np.int64) for _ in range(4))
     hashes = Hashes(data)
-    cut = (hashes.grams >> np.uint64(40)) % np.uint64(SPACING) == 0
-    places = np.flatnonzero(cut)
-    before = np.concatenate([[0], np.cumsum(cut)])  # boundaries before each byte
     n = len(data) - window + 1
-    first = before[:n]
-    last = np.minimum(before[window - GRAM + 1:][:n] - 1, first + PHRASES)
-    bare = last <= first
+    left, right, open_ = np.arange(n), np.arange(n) + window, np.ones(n, bool)
+    for spacing in SPACINGS:
+        cut = (hashes.grams >> np.uint64(40)) % np.uint64(spacing) == 0
+        places = np.flatnonzero(cut)
+        before = np.concatenate([[0], np.cumsum(cut)])  # boundaries before each byte
+        first = before[:n]
+        last = before[window - GRAM + 1:][:n] - 1
+        known = np.flatnonzero(open_ & (last > first))
+        left[known], right[known] = places[first[known]], places[last[known]] + GRAM
+        open_[known] = False
     new = np.ones(n, bool)
-    new[1:] = (first[1:] != first[:-1]) | (last[1:] != last[:-1]) | bare[1:]
+    new[1:] = (left[1:] != left[:-1]) | (right[1:] != right[:-1])
     start = np.flatnonzero(new)
     end = np.append(start[1:], n) - 1 + window
-    known = ~bare[start]
-    low, high = start.copy(), end.copy()
-    low[known] = places[first[start[known]]]
-    high[known] = places[last[start[known]]] + GRAM
-    return hashes.of(low, high, 0), hashes.of(start, end, 1), start, end - window + 1 - start
+    return hashes.of(left[start], right[start], 0), hashes.of(start, end, 1), start, end - window + 1 - start
 
 
 def _key() -> Column:
@@ -150,7 +149,8 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     contents = counted.groupBy("phrases", "content", "size").agg(
         F.sum("times").alias("n"), F.min(F.struct("key", "start")).alias("one")).checkpoint()
     whole = counted.join(contents.where("n > 1"), ["phrases", "content", "size"], "left_semi").select("key", "start", "size")
-    mixed = contents.groupBy("phrases").count().where("count > 1").select("phrases")
+    mixed = (contents.groupBy("phrases").agg(F.count("*").alias("kinds"), F.min("n").alias("least"))
+             .where("kinds > 1 and least = 1").select("phrases"))
     wanted = contents.join(mixed, "phrases", "left_semi").select("one.key", "one.start", "size")
     singles = _single_windows(docs, wanted, window).checkpoint()
     twice = singles.groupBy("a", "b").count().where("count > 1").select("a", "b")
