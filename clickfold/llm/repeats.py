@@ -85,7 +85,7 @@ def _key() -> Column:
 
 def _parse(docs: DataFrame, window: int) -> DataFrame:
     """Runs of all documents. Runs that a document repeats are told apart by ``times``: one row counts them all,
-    and a row with 0 for each says that it is a repeat in any case."""
+    and a row with 0 says of a stretch that it is a repeat in any case."""
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, 4 << 20):
@@ -94,9 +94,12 @@ def _parse(docs: DataFrame, window: int) -> DataFrame:
                     phrases, content, start, size = runs((text or "").encode("utf-8", "replace"), window)
                     _, at, group, times = np.unique(content ^ phrases * 3, return_index=True, return_inverse=True, return_counts=True)
                     again = np.flatnonzero(times[group] > 1)
-                    rows = np.concatenate([at, again])
-                    times = np.concatenate([times, np.zeros(len(again), np.int64)])
-                    found.append((phrases[rows], content[rows], np.full(len(rows), key), start[rows], size[rows], times))
+                    opens = again[np.append(True, np.diff(again) > 1)[:len(again)]]  # runs side by side make one row
+                    ends = again[np.append(np.diff(again) > 1, True)[:len(again)]]
+                    rows = np.concatenate([at, opens])
+                    sizes = np.concatenate([size[at], start[ends] + size[ends] - start[opens]])
+                    times = np.concatenate([times, np.zeros(len(opens), np.int64)])
+                    found.append((phrases[rows], content[rows], np.full(len(rows), key), start[rows], sizes, times))
                 columns = [np.concatenate(c) for c in zip(*found)] if found else [np.empty(0, np.int64)] * 6
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
 
@@ -142,20 +145,29 @@ def _single_windows(docs: DataFrame, wanted: DataFrame, window: int) -> DataFram
 def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """(key, start, size): runs of windows of ``window`` bytes that occur elsewhere too, by document key."""
     checkpoint_root(docs.sparkSession)
+    hits = _runs_known_elsewhere(docs, window)
+    contents = hits.where("times > 0").groupBy("phrases", "content", "size").agg(
+        F.sum("times").alias("n"), F.min(F.struct("key", "start")).alias("one")).checkpoint()
+    whole = hits.join(contents.where("n > 1"), ["phrases", "content", "size"], "left_semi").where("times > 0")
+    return (whole.union(hits.where("times = 0")).select("key", "start", "size")
+            .union(_repeated_singles(docs, contents, window)).checkpoint())
+
+
+def _runs_known_elsewhere(docs: DataFrame, window: int) -> DataFrame:
+    """The runs whose phrases occur at least twice."""
     parsed = _parse(docs, window)
     again = parsed.where("times > 0").groupBy("phrases").agg(F.sum("times").alias("n")).where("n > 1").select("phrases")
-    hits = parsed.join(again, "phrases", "left_semi").checkpoint()
-    counted = hits.where("times > 0")
-    contents = counted.groupBy("phrases", "content", "size").agg(
-        F.sum("times").alias("n"), F.min(F.struct("key", "start")).alias("one")).checkpoint()
-    whole = counted.join(contents.where("n > 1"), ["phrases", "content", "size"], "left_semi").select("key", "start", "size")
+    return parsed.join(again, "phrases", "left_semi").checkpoint()
+
+
+def _repeated_singles(docs: DataFrame, contents: DataFrame, window: int) -> DataFrame:
+    """Single repeated windows of runs that share their phrases, but not all around them, with others."""
     mixed = (contents.groupBy("phrases").agg(F.count("*").alias("kinds"), F.min("n").alias("least"))
              .where("kinds > 1 and least = 1").select("phrases"))
     wanted = contents.join(mixed, "phrases", "left_semi").select("one.key", "one.start", "size")
     singles = _single_windows(docs, wanted, window).checkpoint()
     twice = singles.groupBy("a", "b").count().where("count > 1").select("a", "b")
-    single = singles.join(twice, ["a", "b"], "left_semi").select("key", "start", F.lit(1).alias("size"))
-    return whole.union(hits.where("times = 0").select("key", "start", "size")).union(single)
+    return singles.join(twice, ["a", "b"], "left_semi").select("key", "start", F.lit(1).alias("size"))
 
 
 def cut_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
