@@ -149,7 +149,8 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     contents = hits.where("times > 0").groupBy("phrases", "content", "size").agg(
         F.sum("times").alias("n"), F.min(F.struct("key", "start")).alias("one")).checkpoint()
     whole = hits.join(contents.where("n > 1"), ["phrases", "content", "size"], "left_semi").where("times > 0")
-    return (whole.union(hits.where("times = 0")).select("key", "start", "size")
+    place = ["key", "start", "size"]
+    return (whole.select(place).union(hits.where("times = 0").select(place))
             .union(_repeated_singles(docs, contents, window)).checkpoint())
 
 
