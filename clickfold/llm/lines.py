@@ -4,8 +4,8 @@ Two lines within one insertion, deletion or substitution of a character meet whe
 is deleted: a substitution leaves the same rest after deleting at the same place, and an
 insertion leaves the other line. Emitting this deletion neighbourhood for every line would
 multiply the corpus, so lines first show that they can have a partner at all: one edit
-leaves three quarters of a line untouched, and only lines that share three quarters emit
-their variants, as hashed keys. Equal keys are joined through the earliest line that has
+leaves two thirds of a line untouched, and only lines that share two thirds emit their
+variants, as hashed keys. Equal keys are joined through the earliest line that has
 them, the edit distance is verified, and the earliest line stays.
 """
 
@@ -25,12 +25,12 @@ _BASE = 0x1F3D5B79A2C4E687 % _PRIME
 
 
 def _untouched(line: Column, size: Column) -> Column:
-    """Keys of a line without one of its quarters, as the shorter and as the longer line of a pair."""
+    """Keys of a line without one of its thirds, as the shorter and as the longer line of a pair."""
     keys = []
     for shorter in (size, size - 1):
-        quarter = F.floor(shorter / 4).cast("int")
-        ends = [F.lit(0), quarter, quarter * 2, quarter * 3, shorter]
-        for i in range(4):
+        third = F.floor(shorter / 3).cast("int")
+        ends = [F.lit(0), third, third * 2, shorter]
+        for i in range(3):
             after = shorter - ends[i + 1]
             keys.append(F.xxhash64(shorter, F.lit(i), F.substring(line, F.lit(1), ends[i]),
                                    F.substring(line, size - after + 1, after)))
@@ -96,9 +96,9 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
              .withColumn("key", F.xxhash64("line", "size")))
     places = lines.select("key", F.struct("doc_id", "line_no").alias("at")).checkpoint()
     firsts = places.groupBy("key").agg(F.min("at").alias("first"))
-    halves = lines.select("key", F.explode(_untouched(F.col("line"), F.col("size"))).alias("part"))
-    shared = halves.groupBy("part").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
-    partners = halves.join(shared, "part", "left_semi").select("key").distinct().checkpoint()
+    parts = lines.select("key", F.explode(_untouched(F.col("line"), F.col("size"))).alias("part"))
+    shared = parts.groupBy("part").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
+    partners = parts.join(shared, "part", "left_semi").select("key").distinct().checkpoint()
     texts = lines.join(partners, "key", "left_semi").select("key", "line").distinct()
     near = near_lines(texts.join(firsts.withColumnRenamed("first", "at"), "key").checkpoint()).select("key").distinct()
     known = firsts.join(near.withColumn("near", F.lit(True)), "key", "left")
