@@ -78,7 +78,7 @@ def display_fields(docs: DataFrame) -> DataFrame:
         full_stars(F.col("rating")).alias("full_stars"),
         stock_label(F.col("isInStock")).alias("stock_label"),
         F.get("availableSizes", 0).alias("default_size"),
-        F.coalesce(F.size("availableSizes"), F.lit(0)).cast("int").alias("size_count"),
+        F.when(F.col("availableSizes").isNull(), 0).otherwise(F.size("availableSizes")).cast("int").alias("size_count"),
     )
 
 
@@ -110,21 +110,28 @@ def has_key(pairs: Column, key: str) -> Column:
     return F.exists(pairs, lambda p: p["k"] == key)
 
 
+def _nearest_int(digits: Column) -> Column:
+    """A whole number's text as an INT; numbers beyond its range become its nearest end."""
+    end = F.when(digits.startswith("-"), F.lit(-2**31)).otherwise(F.lit(2**31 - 1)).cast("int")
+    return F.coalesce(digits.try_cast("int"), end)
+
+
 def page_number(text: Column) -> Column:
     """Whole number of the page parameter; 1 if absent, empty, 0 or not whole."""
-    parsed = F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("int"))
+    parsed = F.when(text.rlike(r"^-?[0-9]+\z"), _nearest_int(text))
     return F.when(parsed.isNull() | (parsed == 0), F.lit(1)).otherwise(parsed)
 
 
 def iso_day(text: Column) -> Column:
     """'yyyy-MM-ddT00:00:00.000Z' for a valid yyyy-MM-dd calendar date, else ''."""
-    day = F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), text.try_cast("date"))
+    day = F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
     return F.coalesce(F.concat(F.date_format(day, "yyyy-MM-dd"), F.lit("T00:00:00.000Z")), F.lit(""))
 
 
 def leading_int(text: Column) -> Column:
     """The leading decimal digits of a text as a number, NULL when there are none."""
-    return F.regexp_extract(text, r"^([0-9]+)", 1).try_cast("int")
+    digits = F.regexp_extract(text, r"^([0-9]+)", 1)
+    return F.when(digits != "", _nearest_int(digits))
 
 
 def normalize_requests(requests: DataFrame) -> DataFrame:
@@ -255,7 +262,7 @@ def search_catalog(normalized: DataFrame, docs: DataFrame) -> DataFrame:
     """The page of products each request shows: request_id, position, product_id, price."""
     keys = request_keys(normalized)
     ranked = ranked_lists(catalog_products(docs), keys)
-    first = (F.col("page") - 1) * PAGE_SIZE
+    first = (F.col("page").cast("long") - 1) * PAGE_SIZE
     wanted = keys.select("request_id", *GROUP_KEYS, "price_cap", "descending", "page",
                          F.explode(F.sequence(first + 1, first + PAGE_SIZE)).alias("rank"))
     hits = (wanted.join(ranked.select(*GROUP_KEYS, "rank", "product_id", "price"), GROUP_KEYS + ["rank"])

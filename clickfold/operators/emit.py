@@ -66,10 +66,9 @@ def emit_product_events(actions: DataFrame, docs: DataFrame, users: DataFrame) -
         F.lit(a).alias("action"), F.lit(t).alias("target")))])
     needs_login = [k for k, (_, _, login) in ACTION_KINDS.items() if login]
     lines = _lines(actions.where(F.col("kind").isin(list(ACTION_KINDS))))
-    known = user_entities(users)
+    known = user_entities(users).withColumn("known", F.lit(True))
     with_user = (lines.join(known, "user_id", "left")
-                 .where(~F.col("kind").isin(needs_login) | F.col("user_name").isNotNull()
-                        | F.col("email").isNotNull()))
+                 .where(~F.col("kind").isin(needs_login) | F.col("known").isNotNull()))
     catalog = product_entities(docs).withColumnRenamed("size", "first_size").drop("quantity")
     chosen = F.col("selected_size").isNotNull() & ~F.col("selected_size").isin("", "0")
     quantity = F.when(F.col("kind").startswith("wishlist"), F.lit(0)).otherwise(F.col("amount"))

@@ -382,7 +382,8 @@ def segment_reach_approx(matched: DataFrame, segments: DataFrame,
     distinct values; results are exact below 2**lg_entries distinct values.
     """
     contact = F.to_json(F.array(*CONTACT_COLUMNS))
-    buyer = F.when(F.col("action") == "checkout", F.col("user_id"))
+    # sketches skip empty texts, so every id gets a character in front
+    buyer = F.when(F.col("action") == "checkout", F.concat(F.lit("u"), F.col("user_id")))
     sketches = (matched
                 .select("segment_id", contact.alias("contact"), buyer.alias("buyer"))
                 .groupBy("segment_id")

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from clickfold.functions.text import join_names
 from clickfold.operators.segments import list_segments
+from clickfold.session import checkpoint_root
 from clickfold.schemas import BRAND, CATEGORY, SAVED_SEGMENT
 
 SEGMENT_COLUMNS = [f.name for f in SAVED_SEGMENT.fields]
@@ -47,8 +48,8 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def _snapshots(spark: SparkSession, root: str) -> list[int]:
-    """Numbers of the complete segment snapshots, ascending."""
+def _snapshots(spark: SparkSession, root: str, complete: bool = True) -> list[int]:
+    """Numbers of the complete segment snapshots (or of all that were begun), ascending."""
     base = f"{root}/segment"
     fs, jpath = _fs(spark, base)
     if not fs.exists(jpath):
@@ -56,8 +57,8 @@ def _snapshots(spark: SparkSession, root: str) -> list[int]:
     done = []
     for status in fs.listStatus(jpath):
         name = status.getPath().getName()
-        if name.startswith("v") and name[1:].isdigit() and fs.exists(
-                spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+        if name.startswith("v") and name[1:].isdigit() and (not complete or fs.exists(
+                spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))):
             done.append(int(name[1:]))
     return sorted(done)
 
@@ -76,8 +77,8 @@ def read_segments(spark: SparkSession, root: str) -> DataFrame:
 
 def write_snapshot(spark: SparkSession, root: str, segments: DataFrame) -> DataFrame:
     """Write ``segments`` as the next snapshot and return the store read back."""
-    versions = _snapshots(spark, root)
-    number = (versions[-1] + 1) if versions else 1
+    begun = _snapshots(spark, root, complete=False)  # a crashed write keeps its number
+    number = (begun[-1] + 1) if begun else 1
     segments.select(*SEGMENT_COLUMNS).write.mode("errorifexists").parquet(_snapshot_path(root, number))
     return read_segments(spark, root)
 
@@ -218,7 +219,10 @@ def create_segments(spark: SparkSession, root: str, definitions: DataFrame) -> D
     Besides the name checks, a definition whose id is already stored, or that
     repeats an id within the batch, is rejected, so segment ids stay a key.
     """
+    checkpoint_root(spark)
     current = read_segments(spark, root)
+    # written once, so that every later step sees the same new ids
+    definitions = definitions.withColumn("segment_id", F.coalesce("segment_id", F.uuid())).checkpoint()
     verdicts = validate_segments(definitions, current)
     repeated = definitions.groupBy("segment_id").count().where(F.col("count") > 1).select("segment_id")
     accepted = (definitions.join(verdicts.where("accepted").select("segment_id"), "segment_id", "left_semi")
@@ -270,7 +274,7 @@ def cascade_dimension_delete(segments: DataFrame, brand_ids: Iterable[int], cate
     def remaining(col: str, gone: list[int]) -> Column:
         if not gone:
             return F.col(col)
-        return F.filter(col, lambda x: ~x.isin(gone))
+        return F.filter(col, lambda x: x.isNull() | ~x.isin(gone))
 
     kept = segments.select("segment_id", F.col("brand_ids").alias("b0"), F.col("category_ids").alias("c0"),
                            remaining("brand_ids", gone_b).alias("brand_ids"),
@@ -285,7 +289,7 @@ def cascade_dimension_delete(segments: DataFrame, brand_ids: Iterable[int], cate
 
 def segment_stats(segments: DataFrame) -> DataFrame:
     """Number of segments and the highest all-digit segment id (0 if none)."""
-    numeric = F.when(F.col("segment_id").rlike("^[0-9]+$"), F.col("segment_id").try_cast("bigint"))
+    numeric = F.when(F.col("segment_id").rlike(r"^[0-9]+\z"), F.col("segment_id").try_cast("bigint"))
     return segments.agg(F.count(F.lit(1)).alias("segments"),
                         F.coalesce(F.max(numeric), F.lit(0).cast("bigint")).alias("max_numeric_id"))
 

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clickfold.streaming.sources import read_latest, write_changes
 
 KEYS = ["window_start", "action"]
+CHANGES = "window_start timestamp, action string, events long, batch_id long"
 
 
 def hourly_counts(events: DataFrame) -> DataFrame:
@@ -37,4 +38,4 @@ def start_hourly_actions(events: DataFrame, changelog: str, checkpoint: str,
 
 def read_hourly_actions(spark: SparkSession, changelog: str) -> DataFrame:
     """Current counts per hour and action."""
-    return read_latest(spark, changelog, KEYS).select(*KEYS, "events")
+    return read_latest(spark, changelog, KEYS, CHANGES).select(*KEYS, "events")

@@ -20,6 +20,10 @@ from clickfold.streaming.sources import read_latest, write_changes
 
 GRAIN_KEYS = ["segment_id", *CONTACT_COLUMNS, "user_id", "year"]
 
+#: Columns of the changelog; declared, since there may be no matching row to infer them from.
+CHANGES = ("segment_id string, user_full_name string, email string, phone string, address string, user_id string, "
+           "year int, events long, orders long, revenue decimal(20,2), batch_id long")
+
 
 def start_segment_grain(fact_stream: DataFrame, rules: DataFrame, changelog: str, checkpoint: str,
                         available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
@@ -33,4 +37,4 @@ def start_segment_grain(fact_stream: DataFrame, rules: DataFrame, changelog: str
 
 def read_segment_kpis(spark: SparkSession, changelog: str, segments: DataFrame) -> DataFrame:
     """KPIs of every saved segment from the current pre-aggregate."""
-    return kpis_from_grain(read_latest(spark, changelog, GRAIN_KEYS), segments)
+    return kpis_from_grain(read_latest(spark, changelog, GRAIN_KEYS, CHANGES), segments)
