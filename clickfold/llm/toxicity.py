@@ -61,7 +61,7 @@ def fit(texts: list[str], toxic: list[bool]) -> Model:
             counts[int(label), side] += 1
     share = (labels.sum() + 1) / (len(labels) + 2)
     bias = float(np.log(share / (1 - share)))
-    if labels.min(initial=1) == labels.max(initial=0):
+    if labels.sum() in (0, len(labels)):
         return Model(np.full(1 << HASH_BITS, -1, np.int32), np.zeros(1), bias)
     ratio = np.log(counts[1] / (labels.sum() + 2)) - np.log(counts[0] / ((1 - labels).sum() + 2))
     seen = counts.sum(axis=0) - 2
