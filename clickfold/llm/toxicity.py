@@ -21,8 +21,8 @@ from clickfold.llm.batches import add_columns
 ORDERS = (5, 6, 7, 8)      # bytes in an n-gram; words are set off by single spaces
 HASH_BITS = 21
 FEATURES = 6000            # the n-grams that tell the classes apart best
-TRAIN_ROWS = 2000          # sampled for each class
-STEPS, RATE, PENALTY, TOXIC_WEIGHT = 150, 0.05, 10.0, 5.0
+TRAIN_ROWS = 2500          # sampled for each class
+STEPS, RATE, PENALTY, TOXIC_WEIGHT = 300, 0.05, 3.0, 3.0
 
 
 def gram_hashes(text: str) -> Iterable[np.ndarray]:
