@@ -26,7 +26,7 @@ from clickfold.session import checkpoint_root
 
 WINDOW = 400
 GRAM = 8        # bytes that the rolling hash covers
-STEPS = 16, 1   # windows in a block, each time open runs are split
+BLOCK = 16      # windows in a block, when open runs are split
 _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 _PLACE = np.uint64(0xFFFFFFFF)
 _SPANS = {"phrase": "long", "content": "long", "key": "long", "start": "int", "size": "int", "times": "int"}
@@ -157,8 +157,14 @@ def _unpack(packed: bytes, size: int) -> np.ndarray:
     return np.frombuffer(pa.decompress(packed, size, "zstd", asbytes=True) if size else b"", np.uint8)
 
 
-def _split(docs: DataFrame, spans: DataFrame, window: int, step: int) -> DataFrame:
-    """The spans (key, start, size) in blocks of up to ``step`` windows. A block's phrase is what all windows share
+def _with_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
+    """The packed texts that hold any of the spans (key, start, size), with these."""
+    grouped = spans.groupBy("key").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
+    return texts.select("key", "packed", "n_bytes").join(grouped, "key")
+
+
+def _split(texts: DataFrame, window: int, step: int) -> DataFrame:
+    """The spans of the texts in blocks of up to ``step`` windows. A block's phrase is what all windows share
     that stand so far from their trigger."""
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -175,21 +181,22 @@ def _split(docs: DataFrame, spans: DataFrame, window: int, step: int) -> DataFra
                     yield _spans(hashes.of(last, last - step + 1 + window, 0), hashes.of(start, start + size - 1 + window, 1),
                                  np.full(len(start), row["key"]), start, size, np.ones(len(start), np.int64))
 
-    grouped = spans.groupBy("key").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
-    return (_packed(docs).join(grouped, "key").select("key", "packed", "n_bytes", "spans")
-            .mapInArrow(split, _SPAN_TYPES))
+    return texts.mapInArrow(split, _SPAN_TYPES)
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """(key, start, size): runs of windows of ``window`` bytes that occur elsewhere too, by document key."""
     checkpoint_root(docs.sparkSession)
-    spans = _runs_known_elsewhere(docs, window)
-    found = spans.where("times = 0").select("key", "start", "size")
-    for step in STEPS:
-        contents = _contents(spans).checkpoint()
-        found = found.union(_whole_repeats(spans, contents))
-        spans = _split(docs, _open_spans(contents), window, step).checkpoint()
-    return found.union(_whole_repeats(spans, _contents(spans))).checkpoint()
+    found = _runs_known_elsewhere(docs, window)
+    contents = _contents(found).checkpoint()
+    texts = _with_spans(_packed(docs), _open_spans(contents)).checkpoint()  # few of all texts; they serve twice
+    blocks = _split(texts, window, BLOCK).checkpoint()
+    block_contents = _contents(blocks).checkpoint()
+    singles = _split(_with_spans(texts, _open_spans(block_contents)), window, 1).checkpoint()
+    return (found.where("times = 0").select("key", "start", "size")
+            .union(_whole_repeats(found, contents))
+            .union(_whole_repeats(blocks, block_contents))
+            .union(_whole_repeats(singles, _contents(singles))).checkpoint())
 
 
 def _runs_known_elsewhere(docs: DataFrame, window: int) -> DataFrame:
