@@ -296,34 +296,34 @@ def kpis_from_grain(grain: DataFrame, segments: DataFrame, lifespan_factor: int
             .withColumn("conversion_rate", ratio(F.col("orders"), F.col("events"))))
 
 
-def round_half_even(value: Column, places: int = 2) -> Column:
-    return F.bround(value, places).cast(f"decimal(20,{places})")
-
-
-def _exactratio(num: Column, den: Column) -> Column:
-    """num / den in exact decimal arithmetic, 0 when den is 0."""
-    return F.when(den > 0, num.cast("decimal(38,2)") / den.cast("decimal(20,0)")).otherwise(F.lit(0))
+def _whole_ratio(num: Column, den: Column) -> Column:
+    """num / den as the nearest whole number, halves to even, from whole numbers alone; 0 when den is 0."""
+    num, den = num.cast("decimal(38,0)"), F.when(den > 0, den).cast("decimal(38,0)")
+    rest = F.pmod(num, den)
+    floor = ((num - rest) / den).cast("decimal(30,0)")
+    up = (rest > den - rest) | ((rest == den - rest) & (F.pmod(floor, F.lit(2)) == 1))
+    return F.coalesce(floor + up.cast("int"), F.lit(0))
 
 
 def rounded_kpis(kpis: DataFrame) -> DataFrame:
     """Dashboard form: money to two places (halves to even), conversion as a whole percent.
 
-    Rounding is applied to the exact decimal ratios (lifetime value is
-    revenue * 20 * earliest-year orders / customers squared), so a value that is
-    exactly half a cent rounds to even instead of following binary float noise.
-    The conversion rate is rounded to two places first and then scaled, as the
-    dashboard shows it (0.194 gives 19, 0.425 gives 42).
+    Each figure is rounded once, from whole cents and counts (lifetime value is
+    revenue * 20 * earliest-year orders / customers squared), so neither binary float
+    noise nor an earlier rounding moves a value that lies near a half.
     """
-    customers = F.col("customers")
-    ltv = _exactratio(F.col("revenue") * F.col("earliest_year_orders") * F.lit(LIFESPAN_FACTOR),
-                       customers * customers)
-    aov = _exactratio(F.col("revenue"), F.col("orders"))
-    conversion = _exactratio(F.col("orders"), F.col("events"))
+    cents = (F.col("revenue") * 100).cast("decimal(22,0)")
+    customers = F.col("customers").cast("decimal(18,0)")
+
+    def money(num: Column, den: Column) -> Column:
+        return (_whole_ratio(num, den) / 100).cast("decimal(20,2)")
+
     return kpis.select(
         "segment_id", "segment_name", "customers", "revenue",
-        round_half_even(ltv).alias("lifetime_value"),
-        round_half_even(aov).alias("avg_order_value"),
-        (F.bround(conversion, 2) * 100).cast("int").alias("conversion_percent"))
+        money(cents * F.col("earliest_year_orders").cast("decimal(12,0)") * F.lit(LIFESPAN_FACTOR),
+              customers * customers).alias("lifetime_value"),
+        money(cents, F.col("orders")).alias("avg_order_value"),
+        _whole_ratio(F.col("orders") * 100, F.col("events")).cast("int").alias("conversion_percent"))
 
 
 def segment_customers(matched: DataFrame) -> DataFrame:

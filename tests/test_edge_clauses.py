@@ -1,11 +1,12 @@
 """Rare inputs that must keep their defined meaning. All values are made up for the tests."""
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from clickfold.functions.text import strict_date
-from clickfold.operators import catalog, store
+from clickfold.operators import catalog, segments, store
 from clickfold.operators.envelopes import with_reason
 from clickfold.schemas import BRAND, CATEGORY, SAVED_SEGMENT, TABLE_SCHEMAS
 from clickfold.streaming.ingest import landed_envelopes, start_ingest
@@ -57,3 +58,13 @@ def test_store_gives_ids_and_passes_over_crashed_writes(spark, tmp_path):
     assert len(saved) == 1 and len(saved[0]["segment_id"]) == 36
     emptied = store.cascade_dimension_delete(spark.createDataFrame([blank | {"brand_ids": [1, None, 2]}], SAVED_SEGMENT), [1], [])
     assert emptied.first()["brand_ids"] == [None, 2]
+
+
+def test_figures_near_a_half_are_rounded_once(spark):
+    columns = "segment_id string, segment_name string, events long, customers long, orders long, revenue decimal(20,2), earliest_year_orders long"
+    rows = [("a", "a", 10_000_000, 7, 4_250_001, Decimal("1.00"), 1), ("b", "b", 1000, 1, 8, Decimal("0.20"), 0),
+            ("c", "c", 200, 3, 85, Decimal("99999999999.99"), 2), ("d", "d", 0, 0, 0, Decimal("0.00"), 0)]
+    found = {r["segment_id"]: r for r in segments.rounded_kpis(spark.createDataFrame(rows, columns)).collect()}
+    assert {k: r["conversion_percent"] for k, r in found.items()} == {"a": 43, "b": 1, "c": 42, "d": 0}
+    assert found["a"]["lifetime_value"] == Decimal("0.41") and found["b"]["avg_order_value"] == Decimal("0.02")
+    assert found["c"]["lifetime_value"] == Decimal("444444444444.40") and found["d"]["avg_order_value"] == 0
