@@ -4,7 +4,8 @@ Every text gets a histogram of character classes and one of common words. Each l
 reference is the sum over all its documents. A document is kept when some reference is near in
 both histograms, by Jensen-Shannon distance. Short texts have noisy histograms, so a
 histogram counts only from a minimum size on. Plain counts (length, repeated word runs)
-reject what no histogram is needed for.
+reject what no histogram is needed for, and decide alone where a document's own language has
+no reference: far from all other languages is no fault there.
 """
 
 from __future__ import annotations
@@ -152,17 +153,22 @@ def assess(docs: DataFrame, out: str = "quality") -> DataFrame:
     """``docs`` (columns text, lang) with a struct of counts, distances and the verdict ``kept``.
 
     Both passes leave documents where they are: nothing is shuffled but one row of sums per
-    task and language. A null text counts as empty and is not kept. Where no language has
-    enough text for a reference, the plain counts decide alone.
+    task and language. A null text counts as empty and is not kept. Where a document has no
+    language, or one with too little text for a reference, the plain counts decide alone; the
+    distances are then those to the nearest other language.
     """
-    references = list(language_references(docs).values())
+    found = language_references(docs)
+    references = list(found.values())
 
     def column(texts: pa.Array) -> pa.Array:
         rows = [measure(t or "", references) for t in texts.to_pylist()]
         columns = zip(*rows) if rows else [()] * len(MEASURES)
         return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, MEASURES.values())], list(MEASURES))
 
-    return add_columns(docs, "text", {out: (_MEASURE_TYPE, column)})
+    measured = add_columns(docs, "text", {out: (_MEASURE_TYPE, column)})
+    comparable = F.coalesce(F.col("lang").isin(list(found)), F.lit(False))
+    kept = F.when(comparable, F.col(out)["kept"]).otherwise(~F.col(out)["base_failed"])
+    return measured.withColumn(out, F.col(out).withField("kept", kept))
 
 
 def keep_good(docs: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections import Counter
 
 from cases import documents, odd_texts, prose
+from pyspark.sql import functions as F
 
 from clickfold.llm.licenses import document_licenses
 from clickfold.llm.quality import keep_good, repeated_words, verdicts
@@ -19,6 +20,15 @@ def test_quality(spark):
     assert keep_good(docs).columns == docs.columns and verdicts(documents(spark, [])).count() == 0
 
 
+def test_quality_of_rare_and_unnamed_languages(spark):
+    rare = " ".join(f"{a}{b}" for a in ("talo", "vesi", "kivi", "puu", "yö", "lumi", "metsä", "joki", "tuli", "maa", "kala", "lintu")
+                    for b in ("ssa", "sta", "lla", "lta", "lle", "ksi", "tta", "na", "n", "t", "kin", "han"))
+    docs = documents(spark, [prose(i, 300) for i in range(20)] + [rare] * 3 + ["word " * 300])
+    lang = F.when(F.col("doc_id") == 20, "fi").when(F.col("doc_id") == 21, None).when(F.col("doc_id") == 23, "fi").otherwise("en")
+    rows = {r["doc_id"]: r["kept"] for r in verdicts(docs.withColumn("lang", lang)).collect()}
+    assert rows == {i: True for i in range(22)} | {22: False, 23: False}
+
+
 def test_repeated_words():
     words = prose(3, 400).encode().split()
     seen = Counter(tuple(words[i:i + 3]) for i in range(len(words) - 2))
