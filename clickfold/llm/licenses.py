@@ -1,8 +1,9 @@
 """Recognition of software and content licences from their sentences.
 
-Texts are cut into sentences, each sentence is normalised and looked up among the known
+Texts are cut into sentences, each sentence is normalised and searched for the known
 licence sentences, and the sequence of identifiers is matched against ordered rules: a rule
-holds when its sentences occur in its order, whatever stands between them. Everything is a
+holds when its sentences occur in its order, whatever stands between them. A known sentence
+may have words before and after it, as in "This project is ...", but no denial. Everything is a
 column expression, so a scan is one pass over the documents without a shuffle.
 """
 
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Identifier -> licence sentence, in words and figures only.
+#: Identifier -> licence sentence as a pattern over lower-case words and figures parted by single blanks.
 SENTENCES = {
     "mit-ref": "released under the mit license",
     "mit-ref-2": "licensed under the mit license",
@@ -63,15 +64,19 @@ RULES = {
 
 #: Every known sentence has one of these, so texts without them need no closer look.
 STEMS = "(?i)licen|permission|redistribut|distributed|copyright"
-#: Sentences end at a stop followed by white space, at a blank line or list mark, or, in the second reading, at any line end.
-ENDINGS = (r"[.!?:;]+[\s*#/>\-]+|\n\s*\n|\n\s*[(]?[0-9*-][.)]?\s", r"[.!?:;]+\s+|\n")
+#: Sentences end at a stop followed by white space or at a blank line. Colons, semicolons and
+#: the marks of comments and lists stand inside licence sentences.
+ENDING = r"[.!?]+\s+|\n\s*\n"
+_DENIED = "(?<!\\b(?:not|never|longer|yet) )"
 
 
-def _identifiers(text: Column, ending: str, sentences: dict[str, str]) -> Column:
+def _identifiers(text: Column, sentences: dict[str, str]) -> Column:
     """Identifiers of the known sentences of a text, in order."""
-    known = F.create_map(*[F.lit(x) for name, s in sentences.items() for x in (s, name)])
-    plain = F.transform(F.split(text, ending), lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")))
-    return F.filter(F.transform(plain, lambda s: F.try_element_at(known, s)), lambda name: name.isNotNull())
+    known = F.lit(rf"\b{_DENIED}(?:{'|'.join(f'(?:{s})' for s in sentences.values())})\b")
+    plain = F.transform(F.filter(F.split(text, ENDING), lambda s: s.rlike(STEMS)),
+                        lambda s: F.regexp_replace(F.lower(s), "[^a-z0-9]+", " "))
+    found = F.flatten(F.transform(plain, lambda s: F.regexp_extract_all(s, known, F.lit(0))))
+    return F.transform(found, lambda s: F.coalesce(*[F.when(s.rlike(f"^(?:{p})$"), F.lit(name)) for name, p in sentences.items()]))
 
 
 def _holds(marks: Column, sequence: list[str]) -> Column:
@@ -88,9 +93,7 @@ def scan_licenses(docs: DataFrame, text: str = "text", sentences: dict[str, str]
     sentences, rules = sentences or SENTENCES, rules or RULES
     none = F.array().cast("array<string>")
     body = F.coalesce(F.col(text), F.lit(""))
-    readings = [_identifiers(body, ending, sentences) for ending in ENDINGS]
-    longer = F.when(F.size(readings[0]) >= F.size(readings[1]), readings[0]).otherwise(readings[1])
-    found = docs.withColumn("license_sentences", F.when(body.rlike(STEMS), longer).otherwise(none))
+    found = docs.withColumn("license_sentences", F.when(body.rlike(STEMS), _identifiers(body, sentences)).otherwise(none))
     marks = F.concat(F.lit(";"), F.concat_ws(";;", "license_sentences"), F.lit(";"))
     named = [F.when(_any([_holds(marks, s) for s in sequences]), F.lit(name)) for name, sequences in rules.items()]
     held = F.filter(F.array(*named), lambda name: name.isNotNull())

@@ -44,6 +44,56 @@ def test_licenses(spark):
     assert found == [[], [], ["MIT"], [], [], ["Apache-2.0"]]
 
 
+GPL = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details."""
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software."""
+APACHE = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0"""
+ISC = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""
+BSD_2 = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution."""
+BSD_3 = BSD_2 + """
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission."""
+
+
+def test_license_notices_plain_and_in_comments(spark):
+    notices = {"GPL-3.0": GPL, "MIT": MIT, "Apache-2.0": APACHE, "ISC": ISC, "BSD-2-Clause": BSD_2, "BSD-3-Clause": BSD_3}
+    texts = [t for n in notices.values() for t in (
+        n, "/*\n * " + n.replace("\n", "\n * ") + "\n */\nint x;", "# " + n.replace("\n", "\n# "), "// " + n.replace("\n", "\r\n// "))]
+    found = [r["licenses"] for r in document_licenses(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert found == [[name] for name in notices for _ in range(4)]
+
+
 def test_toxicity(spark):
     texts = [prose(i, 60) + (" grumbleworth" if i % 3 == 0 else "") for i in range(150)] + [None, ""]
     labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(150)] + [(3, None)], "doc_id long, toxic int")
