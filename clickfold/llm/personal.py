@@ -1,10 +1,11 @@
 """Personal data in texts: strict patterns, and looser candidates judged by boosted trees.
 
 Addresses, card and phone numbers in their standard form are found by patterns and
-checksums. Looser generators propose further spans: numbers in national or unusual notation,
-and mail addresses spelled out. Gradient-boosted trees judge each candidate by its format and
-the words around it, and a threshold calibrated for precision selects what is added. All
-of it runs in Spark's own expressions and library models.
+checksums. Looser generators propose further spans, which may overlap: numbers in national or
+unusual notation, whole runs of digits as well as each number inside them, and mail addresses
+spelled out. Gradient-boosted trees judge each candidate by its format and the words around
+it, and a threshold calibrated for precision selects what is added. All of it runs in Spark's
+own expressions and library models.
 """
 
 from __future__ import annotations
@@ -29,11 +30,25 @@ PATTERNS = {
 #: A text without these characters has no span of the kind.
 SIGNS = {"email": "@", "phone": "+"}
 
+#: Numbers do not run on into an address that follows them.
+_NO_IP = r"(?!(?<![0-9])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]))"
+_START, _END = r"(?<![0-9A-Za-z.,/+-])", r"(?![0-9A-Za-z]|[./-][0-9])"
+#: Loose spans by generator. Those after "number" find single numbers where several stand in one run of digits.
 CANDIDATES = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+\x20?(?:\(at\)|\[at\]|\{at\}|(?<=\x20)at(?=\x20))\x20?"
              r"[A-Za-z0-9-]{1,63}+\x20?(?:\(dot\)|\[dot\]|\{dot\}|(?<=\x20)dot(?=\x20)|\.)\x20?[A-Za-z]{2,24}",
-    "number": r"(?<![0-9A-Za-z.,/+-])[(]?[0-9](?:[\x20()./-]{0,2}[0-9]){6,22}+(?![0-9A-Za-z])",
+    "number": rf"{_START}[(]?{_NO_IP}[0-9](?:[\x20()./-]{{0,2}}{_NO_IP}[0-9]){{6,22}}+(?![0-9A-Za-z])",
+    "abroad": rf"\+[0-9](?:[\x20().-]{{0,3}}{_NO_IP}[0-9]){{7,14}}+(?![A-Za-z]|[\x20().-]{{0,3}}{_NO_IP}[0-9])",
+    "line": rf"{_START}(?:\+?[0-9]{{1,3}}[\x20.-]?(?=\()|\+[0-9]{{1,3}}[\x20.-]|1[\x20.-])?"
+            rf"(?:\([0-9]{{3}}\)[\x20-]?|[0-9]{{3}}[\x20.-])[0-9]{{3}}[\x20.-][0-9]{{4}}{_END}",
+    "area": rf"{_START}(?:\+[0-9]{{1,3}}[\x20.-]?\(?[0-9]{{2,4}}|\(?0[0-9]{{2,4}})\)?[\x20/-][0-9]{{6,8}}{_END}",
+    "pairs": rf"{_START}(?:\+[0-9]{{2,3}}\x20?[0-9]|0[0-9])(?:[\x20.-][0-9]{{2}}){{4}}{_END}",
+    "threes": rf"{_START}(?<!(?<![0-9])[0-9]{{1,2}}\x20)(?:\+[0-9]{{2,3}}\x20)?[0-9]{{3}}\x20[0-9]{{3}}\x20[0-9]{{3}}{_END}",
+    "fours": rf"{_START}[0-9]{{4}}(?:[\x20-][0-9]{{4}}){{3}}{_END}",
+    "word": rf"{_START}{_NO_IP}[0-9](?:[./-]?[0-9]){{6,18}}+{_END}",
 }
+#: Longer runs of digits hold several numbers, so the single ones are preferred.
+ONE_NUMBER = 16
 CONTEXT = 24
 PRECISION = 0.98
 TRAINING_ROWS = 6000
@@ -44,7 +59,7 @@ WORDS = {
     "person_word": r"(?i)ssn|social security|passport|tax id|national id|insurance n",
     "other_word": r"(?i)order|invoice|version|isbn|issn|no\.|number of|page|part|serial|total|price|date|ticket|doi|build",
 }
-FEATURES = ["digits", "groups", "longest", "parens", "dots", "dashes", "slashes", "blanks", "luhn", "is_mail",
+FEATURES = ["digits", "groups", "longest", "plus", "parens", "dots", "dashes", "slashes", "blanks", "luhn", "is_mail",
             "zero_first", *WORDS]
 
 
@@ -112,7 +127,7 @@ def _features(rows: DataFrame) -> DataFrame:
     made = {
         "digits": F.length(digits), "groups": F.size(groups),
         "longest": F.coalesce(F.array_max(F.transform(groups, F.length)), F.lit(0)),
-        "parens": count("[()]"), "dots": count("[.]"), "dashes": count("-"), "slashes": count("/"), "blanks": count(" "),
+        "plus": count("[+]"), "parens": count("[()]"), "dots": count("[.]"), "dashes": count("-"), "slashes": count("/"), "blanks": count(" "),
         "luhn": F.when(F.length(digits).between(13, 19), luhn(digits)).otherwise(False),
         "is_mail": F.col("kind") == "email", "zero_first": digits.startswith("0"),
     } | {name: around.rlike(pattern) for name, pattern in WORDS.items()}
@@ -126,6 +141,7 @@ EXAMPLES = [
     ("999.999.9999", "tel. ", 1), ("0999 9999999", "Telefon: ", 1), ("09 99 99 99 99", "téléphone ", 1), ("999 999 999", "móvil ", 1),
     ("999-99-9999", "ssn ", 1), ("999-99-9999", "with ", 1), ("9999 9999 9999 9999", "credit card ", 1),
     ("9999999999999999", "my visa card is ", 1), ("9999999999", "mobile ", 1), ("999999999", "passport ", 1),
+    ("+9 (999) 999-9999", "and ", 1), ("+99 99 9999999", "the ", 1), ("+99 999 999 999", "of ", 1),
     ("jo at mail dot com", "write to ", 1), ("jo.li (at) mail.org", "and ", 1), ("jo[at]mail[dot]net", "contact ", 1),
     ("2099-09-29", "date ", 0), ("2099-09-29 09", "the ", 0), ("29/09/2099", "of ", 0), ("29.09.2099", "am ", 0),
     ("9999999999", "order ", 0), ("9999999999999", "the ", 0), ("9999999999999999", "and ", 0), ("9999999999999999", "invoice no. ", 0),
@@ -184,11 +200,25 @@ def _of_kind(spans: Column | str, kind: str) -> Column:
     return F.filter(spans, lambda s: s["kind"] == kind)
 
 
+def _apart(spans: Column) -> Column:
+    """Accepted spans without those that overlap a better one: single numbers first, then the longest."""
+    ranked = F.array_sort(F.transform(spans, lambda s: F.struct(
+        (s["digits"] > ONE_NUMBER).alias("several"), (s["start"] - s["end"]).alias("size"), s["start"].alias("start"),
+        s["end"].alias("end"), s["kind"].alias("kind"))))
+    none = F.array().cast("array<struct<kind:string,start:int,end:int>>")
+
+    def add(held: Column, s: Column) -> Column:
+        taken = F.exists(held, lambda h: (h["start"] < s["end"]) & (s["start"] < h["end"]))
+        return F.when(taken, held).otherwise(F.concat(held, F.array(F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))))
+
+    return F.array_sort(F.aggregate(ranked, none, add))
+
+
 def find_personal(docs: DataFrame) -> DataFrame:
     """(doc_id, text_key, base, added) for every row of ``docs`` (columns doc_id, text).
 
     ``base`` holds the spans of the strict patterns, kind by kind, and ``added`` those that the
-    trees accepted and that touch no strict one. A span is kind, start and end in code points,
+    trees accepted and that touch neither a strict one nor each other. A span is kind, start and end in code points,
     the end exclusive. Null texts count as empty and have none.
     """
     spark = docs.sparkSession
@@ -196,7 +226,7 @@ def find_personal(docs: DataFrame) -> DataFrame:
     bodies = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("_body"))
     matched = _with_matches(_with_matches(bodies, PATTERNS, "_"), CANDIDATES, "_maybe_")
     strict = [_valid_spans(kind) for kind in PATTERNS]
-    loose = F.concat(*[_named(f"_maybe_{kind}", kind) for kind in CANDIDATES])
+    loose = F.concat(*[_named(f"_maybe_{kind}", "email" if kind == "email" else "number") for kind in CANDIDATES])
     looked = matched.select("doc_id", text_key().alias("text_key"), F.concat(*strict).alias("base"), loose.alias("loose"))
     looked = looked.withColumn("loose", F.filter("loose", lambda c: ~F.exists(
         "base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])))).checkpoint()
@@ -207,8 +237,8 @@ def find_personal(docs: DataFrame) -> DataFrame:
     digits = F.length(_digits(F.col("value")))
     kind = (F.when(F.col("kind") == "email", "email").when(F.concat("before", "after").rlike(WORDS["card_word"]) & (digits >= 13), "card")
             .when(F.col("value").rlike("^[0-9]{3}-[0-9]{2}-[0-9]{4}$") | F.col("before").rlike(WORDS["person_word"]), "id").otherwise("phone"))
-    added = judged.groupBy("text_key").agg(F.sort_array(F.collect_list(
-        F.struct(kind.alias("kind"), F.col("start"), F.col("end")))).alias("added"))
+    added = judged.groupBy("text_key").agg(_apart(F.collect_list(
+        F.struct(kind.alias("kind"), F.col("start"), F.col("end"), digits.alias("digits")))).alias("added"))
     none = F.array().cast("array<struct<kind:string,start:int,end:int>>")
     return looked.join(added, "text_key", "left").select("doc_id", "text_key", "base", F.coalesce("added", none).alias("added"))
 

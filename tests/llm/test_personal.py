@@ -60,3 +60,10 @@ def test_loose_notations(spark):
                              "order 1234567890 is late", "version 1.20.300.4000"])
     spans = [r["spans"] for r in personal_report(docs).orderBy("doc_id").collect()]
     assert spans == ["phone:12:26", "email:9:27", "", "", ""]
+
+
+def test_neighbouring_numbers_are_judged_alone(spark):
+    texts = ["+1 (826) 555-4081 190.137.223.204", "(555) 123-4567 192.168.1.20 x", "call 555-123-4567 555-234-5678 555-345-6789 now",
+             "+1 (826) 555-4081 (826) 555-4082", "030 1234567 +49 30 7654321 2024-01-15"]
+    covered = [r["text"] for r in redact(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert covered == ["<phone> <ip>", "<phone> <ip> x", "call <phone> <phone> <phone> now", "<phone> <phone>", "<phone> <phone> 2024-01-15"]
