@@ -12,23 +12,33 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: What stands before a licence's name when a text puts itself under it.
+_UNDER = ("(?:(?:licen[cs]ed|released|distributed|published|available|provided|offered|covered|shared) (?:under|by) "
+          "(?:either )?(?:of )?(?:the |an? )?(?:terms (?:and conditions )?of )?(?:the |an? )?|licen[cs]e (?:identifier )?)")
+_LICENSE = "(?: licen[cs]e)?(?! (?:style|like|compatible))"
+_CC = _UNDER + "(?:creative commons|cc)(?: licen[cs]e)? (?:attribution|by) "
+
 #: Identifier -> licence sentence as a pattern over lower-case words and figures parted by single blanks.
 SENTENCES = {
     "mit-ref": "released under the mit license",
-    "mit-ref-2": "licensed under the mit license",
-    "mit-name": "the mit license mit",
-    "apache2-ref": "licensed under the apache license version 2 0",
+    "mit-ref-2": _UNDER + "(?:mit|expat)" + _LICENSE,
+    "mit-name": "^(?:the )?mit license(?: mit)?$",
+    "apache2-ref": _UNDER + "apache(?: software)?(?: licen[cs]e)?(?: version)? v?2(?: 0)?" + _LICENSE,
     "apache2-may-not": "you may not use this file except in compliance with the license",
     "apache2-copy": "you may obtain a copy of the license at",
-    "gpl3-ref": "this work is licensed under the gnu general public license version 3",
+    "gpl3-ref": _UNDER + "(?:version 3 of the )?(?:gnu )?(?:general public licen[cs]e|gpl)(?: gpl)?(?:(?<=version 3 of the gnu general "
+                "public license)|(?<=version 3 of the gnu gpl)| ?(?:version )?v?3(?: 0)?)" + _LICENSE,
     "gpl-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu "
                 "general public license as published by the free software foundation either version 3 of the license "
                 "or at your option any later version",
     "gpl-hope": "this program is distributed in the hope that it will be useful but without any warranty without even "
                 "the implied warranty of merchantability or fitness for a particular purpose",
-    "cc-by-nc4-ref": "licensed under cc by nc 4 0",
-    "cc-by4-ref": "licensed under cc by 4 0",
-    "cc-by-sa4-ref": "licensed under cc by sa 4 0",
+    "cc-by-nc4-ref": _CC + "(?:nc|non ?commercial) 4 0",
+    "cc-by4-ref": _CC + "4 0",
+    "cc-by-sa4-ref": _CC + "(?:sa|share ?alike) 4 0",
+    "bsd3-ref": _UNDER + "(?:bsd (?:3|three) clause|(?:3|three) clause bsd|(?:new|modified|revised) bsd)" + _LICENSE,
+    "bsd2-ref": _UNDER + "(?:bsd (?:2|two) clause|(?:2|two) clause bsd|simplified bsd)" + _LICENSE,
+    "isc-ref": _UNDER + "isc" + _LICENSE,
     "grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
              "documentation files the software to deal in the software without restriction including without "
              "limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the "
@@ -52,29 +62,29 @@ SENTENCES = {
 #: Licence -> sequences of sentences, any of which names it.
 RULES = {
     "Apache-2.0": [["apache2-ref"], ["apache2-may-not", "apache2-copy"]],
-    "BSD-2-Clause": [["bsd-grant", "bsd-source", "bsd-binary"]],
-    "BSD-3-Clause": [["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]],
+    "BSD-2-Clause": [["bsd2-ref"], ["bsd-grant", "bsd-source", "bsd-binary"]],
+    "BSD-3-Clause": [["bsd3-ref"], ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]],
     "CC-BY-4.0": [["cc-by4-ref"]],
     "CC-BY-NC-4.0": [["cc-by-nc4-ref"]],
     "CC-BY-SA-4.0": [["cc-by-sa4-ref"]],
     "GPL-3.0": [["gpl3-ref"], ["gpl-free", "gpl-hope"]],
-    "ISC": [["isc-grant"]],
+    "ISC": [["isc-ref"], ["isc-grant"]],
     "MIT": [["mit-ref"], ["mit-ref-2"], ["mit-name"], ["grant", "notice"]],
 }
 
 #: Every known sentence has one of these, so texts without them need no closer look.
-STEMS = "(?i)licen|permission|redistribut|distributed|copyright"
+STEMS = r"(?i)licen|permission|redistribut|distributed|copyright|under\s+(?:an?\s+|the\s+)?(?:mit|expat|apache|gnu|gpl|cc|creative|bsd|isc)\b"
 #: Sentences end at a stop followed by white space or at a blank line. Colons, semicolons and
 #: the marks of comments and lists stand inside licence sentences.
 ENDING = r"[.!?]+\s+|\n\s*\n"
-_DENIED = "(?<!\\b(?:not|never|longer|yet) )"
+_DENIED = "(?<!\\b(?:not|never|longer|yet|not be) )"
 
 
 def _identifiers(text: Column, sentences: dict[str, str]) -> Column:
     """Identifiers of the known sentences of a text, in order."""
     known = F.lit(rf"\b{_DENIED}(?:{'|'.join(f'(?:{s})' for s in sentences.values())})\b")
     plain = F.transform(F.filter(F.split(text, ENDING), lambda s: s.rlike(STEMS)),
-                        lambda s: F.regexp_replace(F.lower(s), "[^a-z0-9]+", " "))
+                        lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")))
     found = F.flatten(F.transform(plain, lambda s: F.regexp_extract_all(s, known, F.lit(0))))
     return F.transform(found, lambda s: F.coalesce(*[F.when(s.rlike(f"^(?:{p})$"), F.lit(name)) for name, p in sentences.items()]))
 
@@ -87,7 +97,8 @@ def scan_licenses(docs: DataFrame, text: str = "text", sentences: dict[str, str]
                   rules: dict[str, list[list[str]]] | None = None) -> DataFrame:
     """``docs`` with ``license_sentences`` and ``licenses``: the identifiers found, and the rules that hold.
 
-    A three-clause text also satisfies the two-clause rule; the longer rule then stands alone.
+    A three-clause text also satisfies the two-clause rule; the longer rule then stands alone
+    unless the shorter licence is named.
     Null and empty texts have none of either. Other columns pass through.
     """
     sentences, rules = sentences or SENTENCES, rules or RULES
@@ -97,7 +108,8 @@ def scan_licenses(docs: DataFrame, text: str = "text", sentences: dict[str, str]
     marks = F.concat(F.lit(";"), F.concat_ws(";;", "license_sentences"), F.lit(";"))
     named = [F.when(_any([_holds(marks, s) for s in sequences]), F.lit(name)) for name, sequences in rules.items()]
     held = F.filter(F.array(*named), lambda name: name.isNotNull())
-    shorter = F.when(F.array_contains(held, "BSD-3-Clause"), F.array_remove(held, "BSD-2-Clause")).otherwise(held)
+    extended = F.array_contains(held, "BSD-3-Clause") & ~F.array_contains("license_sentences", "bsd2-ref")
+    shorter = F.when(extended, F.array_remove(held, "BSD-2-Clause")).otherwise(held)
     return found.withColumn("licenses", F.when(F.size("license_sentences") > 0, shorter).otherwise(none))
 
 

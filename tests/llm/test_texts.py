@@ -94,6 +94,26 @@ def test_license_notices_plain_and_in_comments(spark):
     assert found == [[name] for name in notices for _ in range(4)]
 
 
+def test_license_mentions(spark):
+    mentions = {
+        "This project is licensed under the MIT License.": "MIT", "MIT License\n\nCopyright (c) 2020 Jo": "MIT",
+        "The code is available under the terms of the MIT license, see LICENSE.": "MIT", "SPDX-License-Identifier: MIT": "MIT",
+        "This file is distributed under the Apache 2.0 license": "Apache-2.0", "License: Apache-2.0": "Apache-2.0",
+        "Released under the GNU GPL v3.": "GPL-3.0", "It is licensed under version 3 of the GNU General Public License.": "GPL-3.0",
+        "# SPDX-License-Identifier: GPL-3.0-or-later": "GPL-3.0", "Licensed under GPLv3": "GPL-3.0",
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": "CC-BY-4.0",
+        "Shared under CC BY-SA 4.0 by Jo": "CC-BY-SA-4.0", "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "Texts are published under the Creative Commons Attribution-NonCommercial 4.0 licence": "CC-BY-NC-4.0",
+        "Licensed under the 3-Clause BSD License": "BSD-3-Clause", "licensed under the BSD 2-Clause license": "BSD-2-Clause",
+        "This module is released under the ISC license.": "ISC", "This is not licensed under the MIT License.": None,
+        "Licensed under the GNU Lesser General Public License, version 3.": None, "Released under an MIT-style license": None,
+        "Licensed under CC BY-NC-SA 4.0": None, "Released under the GNU GPL, version 2": None,
+    }
+    found = [r["licenses"] for r in document_licenses(documents(spark, list(mentions))).orderBy("doc_id").collect()]
+    assert dict(zip(mentions, found)) == {text: [name] if name else [] for text, name in mentions.items()}
+
+
 def test_toxicity(spark):
     texts = [prose(i, 60) + (" grumbleworth" if i % 3 == 0 else "") for i in range(150)] + [None, ""]
     labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(150)] + [(3, None)], "doc_id long, toxic int")
