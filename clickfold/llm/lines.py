@@ -1,4 +1,4 @@
-"""Removal of lines that repeat an earlier line up to one edit.
+"""Removal of lines that repeat an earlier line exactly or, if not short, up to one edit.
 
 Two lines within one insertion, deletion or substitution of a character meet when a character
 is deleted: a substitution leaves the same rest after deleting at the same place, and an
@@ -83,19 +83,21 @@ def near_lines(lines: DataFrame) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """(doc_id, line_no) of every line that an earlier line repeats, up to one edit.
+    """(doc_id, line_no) of every line that repeats an earlier line, up to one edit.
 
-    Lines are parts between line feeds, numbered from 0; those under ``min_chars`` characters
-    never count as repeats. Earlier means a smaller doc_id, then a smaller number. A line is
+    Lines are parts between line feeds, numbered from 0. Those under ``min_chars`` characters
+    count as repeats only of equal lines, as one edit makes another word of a short line;
+    blank lines part paragraphs and never count. Earlier means a smaller doc_id, then a smaller number. A line is
     removed even when the earlier line is itself removed. Rows that repeat an id and a text
     count as one document; null texts have no lines.
     """
     checkpoint_root(docs.sparkSession)
     lines = (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-             .withColumn("size", F.char_length("line")).where(F.col("size") >= min_chars)
+             .withColumn("size", F.char_length("line")).where(F.col("line").rlike(r"\S"))
              .withColumn("key", F.xxhash64("line", "size")))
     places = lines.select("key", F.struct("doc_id", "line_no").alias("at")).checkpoint()
     firsts = places.groupBy("key").agg(F.min("at").alias("first"))
+    lines = lines.where(F.col("size") >= min_chars)
     parts = lines.select("key", F.explode(_untouched(F.col("line"), F.col("size"))).alias("part"))
     shared = parts.groupBy("part").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
     partners = parts.join(shared, "part", "left_semi").select("key").distinct().checkpoint()

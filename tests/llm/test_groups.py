@@ -113,9 +113,11 @@ def test_repeated_lines(spark):
             at = rng.randint(0, len(line))
             line = rng.choice([line[:at] + "q" + line[at:], line[:at] + line[at + 1:], line[:at] + "z" + line[at + 1:]])
         edits.append(line)
-    texts = [None, "", "\n"] + ["\n".join(edits[i:i + 5]) for i in range(0, 150, 5)]
-    lines = [(i, j, x) for i, t in enumerate(texts) if t is not None for j, x in enumerate(t.split("\n")) if len(x) >= 20]
-    expected = {(i, j) for n, (i, j, x) in enumerate(lines) if any(edit_distance_at_most_one(x, y) for _, _, y in lines[:n])}
+    texts = [None, "", "\n"] + ["\n".join(edits[i:i + 5]) for i in range(0, 150, 5)] + ["Read more\n \n\nMenu", "Menu\n \n\nRead more\nRead mode"]
+    lines = [(i, j, x) for i, t in enumerate(texts) if t is not None for j, x in enumerate(t.split("\n")) if x.strip()]
+    expected = {(i, j) for n, (i, j, x) in enumerate(lines) if any(
+        x == y or min(len(x), len(y)) >= 20 and edit_distance_at_most_one(x, y) for _, _, y in lines[:n])}
+    assert any(len(x) < 20 and (i, j) in expected for i, j, x in lines)
     docs = documents(spark, texts)
     assert {tuple(r) for r in repeated_lines(docs).collect()} == expected
     kept = {r["doc_id"]: r["text"] for r in remove_lines(docs).collect()}
