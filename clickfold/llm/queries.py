@@ -9,7 +9,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickfold.llm import copies, fingerprints, licenses, lines, packing, personal, quality, repeats, tokens, toxicity
+from clickfold.llm import (
+    audit, copies, fingerprints, licenses, lines, packing, personal, quality, repeats, sharding, tokens, toxicity,
+)
 from clickfold.sources.tables import table_path
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -71,3 +73,13 @@ def personal_data(spark: SparkSession, table_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, table_dir: str) -> DataFrame:
     """Lines of every document that repeat an earlier line up to one edit."""
     return lines.line_report(_table(spark, table_dir))
+
+
+def filter_audit(spark: SparkSession, table_dir: str) -> DataFrame:
+    """What each of five text filters removes, for every order in which they can run."""
+    return audit.audit_filters(_table(spark, table_dir), _table(spark, table_dir, "labels"))
+
+
+def balanced_shards(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The shard of every document and its place there."""
+    return sharding.shard_places(_table(spark, table_dir))
