@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickfold.operators import attribution, clusters, cross_selling, customers, sessions
 from clickfold.operators import baskets as bsk
 from clickfold.operators import catalog as cat
 from clickfold.operators import envelopes as env
@@ -500,3 +502,36 @@ def stream_segment_kpis(spark: SparkSession, table_dir: str) -> DataFrame:
     fact_stream = session.readStream.schema(PRODUCT_FACT_SCHEMA).parquet(fact_dir)
     _await(skpis.start_segment_grain(fact_stream, rules, f"{root}/grain", f"{root}/checkpoints/grain"))
     return skpis.read_segment_kpis(spark, f"{root}/grain", _segment_tables(spark, table_dir)[0])
+
+
+def user_sessions(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Visits of every user, with how far each one got from first view to checkout."""
+    t = read_tables(spark, table_dir, "product_event", "search_context", "user_entity")
+    return sessions.user_sessions(sessions.tracked_events(t["product_event"], t["search_context"], t["user_entity"]))
+
+
+def unify_customers(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The customer behind every account, by shared emails and phones."""
+    return customers.unify_customers(customers.contacts(read_table(spark, table_dir, "user_entity"),
+                                                        read_table(spark, table_dir, "user_doc")))
+
+
+def attribute_purchases(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every purchase with the search that led to it."""
+    return attribution.attribute_purchases(product_fact(spark, table_dir), search_fact(spark, table_dir))
+
+
+def bought_together(spark: SparkSession, table_dir: str) -> DataFrame:
+    """For every product, the ten products most often bought with it."""
+    return cross_selling.bought_together(product_fact(spark, table_dir))
+
+
+def discover_segments(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Cluster all buyers, store the model, and return the clusters that the stored model gives."""
+    checkpoint_root(spark)
+    buyers = clusters.buyer_measures(product_fact(spark, table_dir)).checkpoint()
+    if buyers.isEmpty():
+        return buyers.withColumn("cluster", F.lit(None).cast("int"))
+    path = fresh_dir(spark, "buyer_clusters")
+    clusters.fit_segments(buyers).save(path)
+    return clusters.assign_segments(buyers, PipelineModel.load(path))

@@ -117,6 +117,37 @@ SHOP_REQUEST = _struct(
     ("url", StringType()),
 )
 
+USER_DOC = _struct(
+    ("id", StringType()),
+    ("name", StringType()),
+    ("lastname", StringType()),
+    ("email", StringType()),
+    ("adress", StringType()),
+    ("phone", StringType()),
+    ("userWishlist", ArrayType(_struct(("id", LongType()), ("title", StringType()), ("price", MONEY),
+                                       ("selectedSize", StringType())))),
+)
+
+SHOP_ACTION = _struct(
+    ("action_id", LongType()),
+    ("action_tstamp", TimestampType()),
+    ("user_id", StringType()),
+    ("action", StringType()),
+    ("target", StringType()),
+    ("product_id", LongType()),
+    ("amount", IntegerType()),
+    ("selected_size", StringType()),
+    ("cart", ArrayType(_struct(("id", LongType()), ("amount", IntegerType()), ("price", MONEY),
+                               ("selectedSize", StringType())))),
+)
+
+PAYLOAD_DEVICE = _struct(
+    ("event_id", StringType()),
+    ("device_name", StringType()),
+    ("agent_name", StringType()),
+    ("operating_system_name", StringType()),
+)
+
 BRAND = _struct(("brand_id", LongType()), ("brand_name", StringType()))
 CATEGORY = _struct(("category_id", LongType()), ("name", StringType()))
 
@@ -136,6 +167,9 @@ TABLE_SCHEMAS = {
     "tracker_payload": TRACKER_PAYLOAD,
     "product_doc": PRODUCT_DOC,
     "shop_request": SHOP_REQUEST,
+    "user_doc": USER_DOC,
+    "shop_action": SHOP_ACTION,
+    "payload_device": PAYLOAD_DEVICE,
     "brand": BRAND,
     "category": CATEGORY,
     "saved_segment": SAVED_SEGMENT,

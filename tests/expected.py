@@ -15,7 +15,7 @@ from clickfold import sqlfiles
 
 TABLES = ["product_event", "product_entity", "user_entity", "device_context", "geo_context",
           "search_context", "tracker_payload", "product_doc", "shop_request", "brand", "category",
-          "saved_segment"]
+          "saved_segment", "user_doc", "shop_action", "payload_device"]
 
 
 def data_dir(scale: str) -> str:
