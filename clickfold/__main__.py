@@ -26,6 +26,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="write the result here as Parquet (otherwise show 20 rows)")
     parser.add_argument("--mode", default="errorifexists", help="save mode for --out")
     parser.add_argument("--master", help="Spark master, when not set by spark-submit")
+    parser.add_argument("--fact", help="stored product fact to read instead of joining the entity tables")
     parser.add_argument("--explain", action="store_true", help="print the physical plan instead of running")
     args = parser.parse_args(argv)
 
@@ -37,6 +38,8 @@ def main(argv: list[str] | None = None) -> None:
     if args.report not in available or not args.tables:
         parser.error(f"unknown report {args.report!r} or missing table folder; try 'list'")
     spark = build_session(master=args.master)
+    if args.fact:
+        spark.conf.set(jobs.STORED_FACT, args.fact)
     result = available[args.report](spark, args.tables)
     if args.explain:
         result.explain(mode="formatted")

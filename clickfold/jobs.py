@@ -29,6 +29,7 @@ from clickfold.plans.product_fact import (
 )
 from clickfold.plans.fact_schema import PRODUCT_FACT_SCHEMA
 from clickfold.plans.refresh import event_dates, refresh_product_fact
+from clickfold.plans.warehouse import daily_run
 from clickfold.session import checkpoint_root, fresh_dir
 from clickfold.streaming import facts as sfacts
 from clickfold.streaming import hourly as shourly
@@ -38,8 +39,18 @@ from clickfold.sources.tables import product_inputs, read_table, read_tables, wr
 from clickfold.streaming.sources import read_stream
 
 
+#: Session setting that names a stored product fact for the reports to read.
+STORED_FACT = "clickfold.product_fact"
+
+
 def product_fact(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The 30-column product fact built from the five entity tables (not written)."""
+    """The 30-column product fact: the stored one that the session names, else built from the entity tables."""
+    stored = spark.conf.get(STORED_FACT, None)
+    return read_product_fact(spark, stored) if stored else built_product_fact(spark, table_dir)
+
+
+def built_product_fact(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The product fact joined anew from the five entity tables (not written)."""
     return product_fact_from(product_inputs(spark, table_dir))
 
 
@@ -159,7 +170,7 @@ def fact_join_coverage_report(spark: SparkSession, table_dir: str) -> DataFrame:
 def build_product_fact(spark: SparkSession, table_dir: str) -> DataFrame:
     """Daily batch job: build the product fact, print a preview, write it partitioned by
     date to a new table (never replacing one) and return the table as written."""
-    return write_product_fact(product_fact(spark, table_dir), fresh_dir(spark, "product_fact"))
+    return write_product_fact(built_product_fact(spark, table_dir), fresh_dir(spark, "product_fact"))
 
 
 def refresh_product_fact_all_dates(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -535,3 +546,14 @@ def discover_segments(spark: SparkSession, table_dir: str) -> DataFrame:
     path = fresh_dir(spark, "buyer_clusters")
     clusters.fit_segments(buyers).save(path)
     return clusters.assign_segments(buyers, PipelineModel.load(path))
+
+
+def warehouse_daily_run(spark: SparkSession, table_dir: str, root: str | None = None) -> DataFrame:
+    """The daily run: land new envelopes, update the stored fact, report every saved segment from it.
+
+    ``root`` is the warehouse folder of earlier runs; without one, a new warehouse is started.
+    """
+    fact = daily_run(spark, product_inputs(spark, table_dir), read_table(spark, table_dir, "tracker_payload"),
+                     read_table(spark, table_dir, "payload_device"), root or fresh_dir(spark, "warehouse"))
+    segments, brand, category = _segment_tables(spark, table_dir)
+    return seg.segment_kpis(seg.match_segments(fact, seg.segment_rules(segments, brand, category)), segments)

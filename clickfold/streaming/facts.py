@@ -7,12 +7,10 @@ event, and repeated rows multiply exactly as in the batch fact. The file sink
 records every committed batch in its log together with the checkpoint, so a
 restarted query neither loses nor repeats output rows.
 
-By default no watermark is set: the tables promise no bound on how late a partner
-row may arrive, so join state is kept for every event (long-running deployments
-should use the RocksDB state store provider to keep it off the JVM heap). Given a
-``lateness`` bound, every stream gets a watermark of that delay on the event time
-and the joins also match on event time, so Spark drops the state of events older
-than the watermark; the result stays exact for partners that arrive within it.
+No watermark is set: the tables promise no bound on how late a partner row may arrive, so
+join state is kept for every event. Long-running deployments should use the RocksDB state
+store provider, or land rows in batches and refresh the touched dates
+(:mod:`clickfold.plans.warehouse`), which keeps no state at all.
 """
 
 from __future__ import annotations
@@ -30,19 +28,10 @@ def product_streams(spark: SparkSession, table_dir: str, max_files: int | None =
     return {name: read_stream(spark, table_dir, name, max_files) for name in PRODUCT_TABLES}
 
 
-def product_fact_stream(streams: dict[str, DataFrame], lateness: str | None = None) -> DataFrame:
-    """The 30-column fact as a streaming DataFrame (append-only)."""
-    if lateness is None:
-        return product_fact_from(streams)
-    marked = {name: df.withWatermark("root_tstamp", lateness) for name, df in streams.items()}
-    return product_fact_from(marked, keys=("root_id", "root_tstamp"))
-
-
 def start_product_fact(streams: dict[str, DataFrame], out_path: str, checkpoint: str,
-                       available_now: bool = True, interval: str = "1 minute",
-                       lateness: str | None = None) -> StreamingQuery:
+                       available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
     """Append fact rows to the Parquet table at ``out_path`` as their events complete."""
-    writer = (product_fact_stream(streams, lateness).writeStream.format("parquet")
+    writer = (product_fact_from(streams).writeStream.format("parquet")
               .option("checkpointLocation", checkpoint).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start(out_path)

@@ -45,15 +45,16 @@ def test_build_refuses_to_overwrite(spark, tmp_path):
         write_product_fact(fact, path, show=False)
 
 
-def test_bounding_every_table_by_event_time(spark):
-    import datetime as dt
-
-    from clickfold.plans.refresh import rows_for_dates
-
-    tables = product_inputs(spark, expected.data_dir("sf0.01"))
-    days = [dt.date(2023, 7, 1), dt.date(2024, 2, 29)]
-    exact = expected.spark_rows(rows_for_dates(spark, tables, days))
-    assert exact and expected.spark_rows(rows_for_dates(spark, tables, days, same_event_time=True)) == exact
+def test_dates_without_rows_end_up_empty(spark, tmp_path, monkeypatch):
+    tables = product_inputs(spark, expected.data_dir("sf0.001"))
+    path = str(tmp_path / "fact")
+    full = refresh_product_fact(spark, tables, path, event_dates(tables["product_event"]))
+    gone, kept = [row[0] for row in full.select("interaction_date").distinct().orderBy("interaction_date").limit(2).collect()]
+    want = expected.spark_rows(full.where(F.col("interaction_date") != F.lit(gone)))
+    fewer = dict(tables, product_event=tables["product_event"].where(F.to_date("root_tstamp") != F.lit(gone)))
+    assert expected.spark_rows(refresh_product_fact(spark, fewer, path, [gone, kept])) == want
+    monkeypatch.setattr("clickfold.plans.refresh.FILTER_IDS", 0)  # the way of very many events
+    assert expected.spark_rows(refresh_product_fact(spark, fewer, path, [gone, kept])) == want
 
 
 def test_date_partitioned_write_makes_one_file_per_small_date(spark, tmp_path):

@@ -61,18 +61,6 @@ def test_product_fact_stream_with_restart(spark, source, tmp_path):
     assert streamed == expected.spark_rows(jobs.segment_kpis(spark, str(source)))
 
 
-def test_bounded_state_fact_stream(spark, source, tmp_path):
-    src = tmp_path / "src"
-    for chunk in range(CHUNKS):
-        for name in facts.PRODUCT_TABLES:
-            _stage(source, src, name, chunk)
-    out, ck = str(tmp_path / "fact"), str(tmp_path / "ck")
-    streams = facts.product_streams(spark, str(src), max_files=1)
-    _run(facts.start_product_fact(streams, out, ck, lateness="3650 days"))
-    got = expected.spark_rows(read_product_fact(spark, out))
-    assert got == expected.spark_rows(jobs.product_fact(spark, str(source)))
-
-
 def test_hourly_counts_with_restart(spark, source, tmp_path):
     src = tmp_path / "src"
     _stage(source, src, "product_event", 0)
