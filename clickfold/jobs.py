@@ -15,7 +15,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickfold.operators import attribution, clusters, cross_selling, customers, sessions
+from clickfold.operators import attribution, clusters, cross_selling, customers, emit, sessions, wishlists
 from clickfold.operators import baskets as bsk
 from clickfold.operators import catalog as cat
 from clickfold.operators import envelopes as env
@@ -24,8 +24,9 @@ from clickfold.operators import search_terms as terms
 from clickfold.operators import segments as seg
 from clickfold.operators import store
 from clickfold.plans import search_fact as sf
+from clickfold.plans.erasure import erase_users as erase_from_tables
 from clickfold.plans.product_fact import (
-    fact_join_coverage, product_fact_from, read_product_fact, write_product_fact,
+    fact_join_coverage, in_time_zone, product_fact_from, read_product_fact, write_product_fact,
 )
 from clickfold.plans.fact_schema import PRODUCT_FACT_SCHEMA
 from clickfold.plans.refresh import event_dates, refresh_product_fact
@@ -35,6 +36,7 @@ from clickfold.streaming import facts as sfacts
 from clickfold.streaming import hourly as shourly
 from clickfold.streaming import ingest as singest
 from clickfold.streaming import segment_kpis as skpis
+from clickfold.sources import sql
 from clickfold.sources.tables import product_inputs, read_table, read_tables, write_table
 from clickfold.streaming.sources import read_stream
 
@@ -557,3 +559,66 @@ def warehouse_daily_run(spark: SparkSession, table_dir: str, root: str | None =
                      read_table(spark, table_dir, "payload_device"), root or fresh_dir(spark, "warehouse"))
     segments, brand, category = _segment_tables(spark, table_dir)
     return seg.segment_kpis(seg.match_segments(fact, seg.segment_rules(segments, brand, category)), segments)
+
+
+def apply_wishlist_changes(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Write the user documents with all logged wishlist changes applied; return the new wishlists."""
+    users = wishlists.apply_wishlist_changes(*read_tables(spark, table_dir, "user_doc", "shop_action", "product_doc").values())
+    path = fresh_dir(spark, "user_doc")
+    write_table(users, path)
+    return spark.read.schema(users.schema).parquet(path).select(
+        F.col("id").alias("user_id"), F.col("userWishlist").alias("wishlist"), F.size("userWishlist").alias("entries"))
+
+
+def erase_users(spark: SparkSession, table_dir: str, users: tuple[str, ...] = ("100",)) -> DataFrame:
+    """Write all tables and facts anew without the given users (the shared demo account); count the rows of each."""
+    checkpoint_root(spark)
+    tables = product_inputs(spark, table_dir) | read_tables(
+        spark, table_dir, "search_context", "tracker_payload", "payload_device", "shop_request", "shop_action", "user_doc")
+    facts = {"product_fact": product_fact(spark, table_dir), "search_fact": search_fact(spark, table_dir)}
+    return erase_from_tables(spark, tables | facts, users, fresh_dir(spark, "erased"))
+
+
+# Who searched some categories after a date, but bought nothing in them since?
+SEARCHED_NOT_BOUGHT = """
+WITH wanted AS (SELECT CAST(:categories AS ARRAY<STRING>) AS names),
+buyers AS (
+    SELECT DISTINCT user_id FROM product_fact, wanted
+    WHERE action = 'checkout' AND interaction_date > :since AND (size(names) = 0 OR array_contains(names, category))
+)
+SELECT user_id, count(*) AS searches, max(root_tstamp) AS last_search
+FROM search_fact s LEFT ANTI JOIN buyers USING (user_id), wanted
+WHERE user_id IS NOT NULL AND to_date(to_utc_timestamp(root_tstamp, current_timezone())) > :since
+  AND (size(names) = 0 OR array_contains(names, category))
+GROUP BY user_id
+"""
+
+
+def query_facts(spark: SparkSession, table_dir: str, question: str = SEARCHED_NOT_BOUGHT, **values) -> DataFrame:
+    """Ask the stored facts a question in SQL with named values; by default, who searched
+    shoes, dresses or coats in 2024 but bought none of them."""
+    if question == SEARCHED_NOT_BOUGHT:
+        values = {"since": dt.date(2024, 1, 1), "categories": ["shoes", "dresses", "coats"]} | values
+    stored = spark.conf.get(STORED_FACT, None)
+    if not stored:
+        stored = fresh_dir(spark, "product_fact")
+        write_table(built_product_fact(spark, table_dir), stored)
+    searches = fresh_dir(spark, "search_fact")
+    write_table(search_fact(spark, table_dir), searches)
+    return sql.query_facts(spark, {"product_fact": stored, "search_fact": searches}, question, **values)
+
+
+def local_week_pattern(spark: SparkSession, table_dir: str, zone: str = "Asia/Ho_Chi_Minh") -> DataFrame:
+    """When shoppers are active on their own clocks, per weekday and hour."""
+    return rep.week_pattern(in_time_zone(product_fact(spark, table_dir), zone))
+
+
+def emit_search_envelopes(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The tracker envelope that every shop page request sends."""
+    return env.search_envelopes(read_table(spark, table_dir, "shop_request"), log_searches(spark, table_dir),
+                                emit.user_entities(read_table(spark, table_dir, "user_doc")))
+
+
+def emit_product_events(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Tracked product events for the log of what visitors did on the shop pages."""
+    return emit.emit_product_events(*read_tables(spark, table_dir, "shop_action", "product_doc", "user_doc").values())

@@ -19,20 +19,9 @@ from pyspark.sql import functions as F
 
 from clickfold.operators.catalog import product_entities
 
-# Raw action kind -> (tracked action, target, needs a logged-in user)
-ACTION_KINDS = {
-    "view": ("view", "none", True),
-    "wishlist_add": ("add", "wishlist", True),
-    "wishlist_remove": ("remove", "wishlist", True),
-    "cart_add": ("add", "cart", True),
-    "cart_remove": ("remove", "cart", False),
-    "checkout": ("checkout", "cart", False),
-}
-
-RAW_ACTION_SCHEMA = ("action_id string, action_tstamp timestamp, user_id string, kind string, product_id bigint, "
-                     "amount int, selected_size string, "
-                     "cart array<struct<product_id: bigint, amount: int, selected_size: string>>")
-USER_DOC_SCHEMA = "id string, name string, lastname string, email string, adress string, phone string"
+# Actions that are tracked for logged-in users only.
+NEED_LOGIN = [("view", "none"), ("add", "wishlist"), ("remove", "wishlist"), ("add", "cart")]
+TRACKED = [*NEED_LOGIN, ("remove", "cart"), ("checkout", "cart")]
 
 PRODUCT_CONTEXT = ["product_id", "product_name", "is_in_stock", "gender", "category", "quantity", "price",
                    "size", "rating", "total_reviews", "production_date", "brand_name"]
@@ -47,34 +36,28 @@ def user_entities(users: DataFrame) -> DataFrame:
 
 
 def _lines(actions: DataFrame) -> DataFrame:
-    """One row per event to emit: single actions as they are, checkouts per cart line."""
-    single = (actions.where(F.col("kind") != "checkout")
-              .select(F.col("action_id").alias("root_id"), F.col("action_tstamp").alias("root_tstamp"),
-                      "user_id", "kind", "product_id", "amount", "selected_size"))
-    checkout = (actions.where(F.col("kind") == "checkout")
-                .select("action_id", "action_tstamp", "user_id", "kind", F.posexplode("cart").alias("pos", "line"))
-                .select(F.concat_ws("-", "action_id", F.col("pos").cast("string")).alias("root_id"),
-                        F.col("action_tstamp").alias("root_tstamp"), "user_id", "kind",
-                        F.col("line.product_id").alias("product_id"), F.col("line.amount").alias("amount"),
-                        F.col("line.selected_size").alias("selected_size")))
-    return single.unionByName(checkout)
+    """One row per event to emit: single actions as they are, removals and checkouts per cart line."""
+    named = actions.withColumn("root_id", F.col("action_id").cast("string"))
+    kept = ["root_id", F.col("action_tstamp").alias("root_tstamp"), "user_id", "action", "target"]
+    single = named.where("cart is null").select(*kept, "product_id", "amount", "selected_size")
+    lines = (named.select("*", F.posexplode("cart").alias("pos", "line"))
+             .withColumn("root_id", F.concat_ws("-", "root_id", "pos"))
+             .select(*kept, F.col("line.id").alias("product_id"), "line.amount", F.col("line.selectedSize").alias("selected_size")))
+    return single.union(lines)
 
 
 def emit_product_events(actions: DataFrame, docs: DataFrame, users: DataFrame) -> DataFrame:
     """Tracked events with their product and user context fields, one row per event."""
-    kind_map = F.create_map(*[x for k, (a, t, _) in ACTION_KINDS.items() for x in (F.lit(k), F.struct(
-        F.lit(a).alias("action"), F.lit(t).alias("target")))])
-    needs_login = [k for k, (_, _, login) in ACTION_KINDS.items() if login]
-    lines = _lines(actions.where(F.col("kind").isin(list(ACTION_KINDS))))
+    kind = F.struct("action", "target")
+    lines = _lines(actions).where(kind.isin([F.struct(F.lit(a), F.lit(t)) for a, t in TRACKED]))
     known = user_entities(users).withColumn("known", F.lit(True))
     with_user = (lines.join(known, "user_id", "left")
-                 .where(~F.col("kind").isin(needs_login) | F.col("known").isNotNull()))
+                 .where(F.col("known").isNotNull() | ~kind.isin([F.struct(F.lit(a), F.lit(t)) for a, t in NEED_LOGIN])))
     catalog = product_entities(docs).withColumnRenamed("size", "first_size").drop("quantity")
     chosen = F.col("selected_size").isNotNull() & ~F.col("selected_size").isin("", "0")
-    quantity = F.when(F.col("kind").startswith("wishlist"), F.lit(0)).otherwise(F.col("amount"))
-    kind = kind_map[F.col("kind")]
+    quantity = F.when(F.col("target") == "wishlist", F.lit(0)).otherwise(F.col("amount"))
     return (with_user.join(catalog, "product_id")
-            .select("root_id", "root_tstamp", kind["action"].alias("action"), kind["target"].alias("target"),
+            .select("root_id", "root_tstamp", "action", "target",
                     "product_id", "product_name", "is_in_stock", "gender", "category",
                     quantity.cast("int").alias("quantity"), "price",
                     F.when(chosen, F.col("selected_size")).otherwise(F.col("first_size")).alias("size"),

@@ -186,3 +186,14 @@ def hex_density(fact: DataFrame, actions=DEFAULT_MAP_ACTIONS, radius_m: float =
     q, r = hex_cells(F.col("latitude"), F.col("longitude"), radius_m)
     return (points.select(q.alias("hex_q"), r.alias("hex_r"))
             .groupBy("hex_q", "hex_r").agg(F.count(F.lit(1)).alias("points")))
+
+
+def week_pattern(fact: DataFrame) -> DataFrame:
+    """Events, checkouts, users and days per weekday (1 = Sunday) and hour of the fact's calendar columns."""
+    hours = ["day_of_week", F.col("hour_of_day").alias("hour")]
+    # Counting per user and day first leaves few rows to find distinct users and days in.
+    daily = (fact.groupBy(*hours, "interaction_date", "user_id")
+             .agg(F.count("*").alias("events"), F.count_if(F.col("action") == "checkout").alias("checkouts")))
+    return (daily.groupBy("day_of_week", "hour")
+            .agg(F.sum("events").alias("events"), F.sum("checkouts").alias("checkouts"),
+                 F.count_distinct("user_id").alias("users"), F.count_distinct("interaction_date").alias("days")))

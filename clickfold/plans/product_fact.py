@@ -90,14 +90,22 @@ def build_product_fact(product_event: DataFrame, product_entity: DataFrame, user
     return joined.withColumnRenamed("root_id", "root_id_event").select(*PRODUCT_FACT_COLUMNS, *extra)
 
 
+def in_time_zone(fact: DataFrame, zone: str) -> DataFrame:
+    """The fact with all calendar columns on the clocks of ``zone``, daylight saving included.
+
+    hour_of_day then wraps at midnight (0 to 23), and the weekday and date follow it.
+    """
+    return fact.withColumns(calendar_columns(F.from_utc_timestamp("root_tstamp", zone), 0))
+
+
 def product_fact_from(tables: dict[str, DataFrame], hour_offset: int = HOUR_OFFSET, keys=KEYS,
                       **options) -> DataFrame:
     return build_product_fact(tables["product_event"], tables["product_entity"], tables["user_entity"],
                               tables["device_context"], tables["geo_context"], hour_offset, keys, **options)
 
 
-def by_date_for_write(fact: DataFrame) -> DataFrame:
-    """Rebalance rows on interaction_date before a date-partitioned write.
+def by_date_for_write(fact: DataFrame, date: str = "interaction_date") -> DataFrame:
+    """Rebalance rows on their date before a date-partitioned write.
 
     Without it every task of the join writes one file per date it holds, so the
     file count grows with tasks times dates. The rebalance puts each date in one
@@ -106,7 +114,7 @@ def by_date_for_write(fact: DataFrame) -> DataFrame:
     still written by many tasks in parallel instead of being coalesced into one.
     """
     partitions = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return fact.hint("rebalance", partitions, "interaction_date")
+    return fact.hint("rebalance", partitions, date)
 
 
 def write_product_fact(fact: DataFrame, path: str, show: bool = True) -> DataFrame:
