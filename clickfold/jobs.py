@@ -399,32 +399,32 @@ def log_searches(spark: SparkSession, table_dir: str) -> DataFrame:
     return cat.log_searches(normalized, results)
 
 
-def _basket_events(spark: SparkSession, table_dir: str, materialize: bool = False) -> DataFrame:
+def _basket_events(spark: SparkSession, table_dir: str, target: str | None = None) -> DataFrame:
     """Cleaned events for replaying carts and wishlists.
 
     State replay reads the events twice (last reset per pair, then the additions
-    after it); ``materialize`` writes the small projected event set once to the
-    checkpoint folder so the three-table cleanup and join are not computed twice.
+    after it). With a ``target`` (cart or wishlist), its small projected event set is
+    therefore written once to the checkpoint folder.
     """
     checkpoint_root(spark)
     t = read_tables(spark, table_dir, "product_event", "product_entity", "user_entity")
-    events = bsk.basket_events(t["product_event"], t["product_entity"], t["user_entity"])
-    return events.checkpoint(eager=True) if materialize else events
+    events = bsk.basket_events(t["product_event"], t["product_entity"], t["user_entity"], target)
+    return events.checkpoint(eager=True) if target else events
 
 
 def cart_state(spark: SparkSession, table_dir: str) -> DataFrame:
     """Open cart lines of every user, replayed from cart events."""
-    return bsk.cart_state(_basket_events(spark, table_dir, materialize=True))
+    return bsk.cart_state(_basket_events(spark, table_dir, "cart"))
 
 
 def cart_totals(spark: SparkSession, table_dir: str) -> DataFrame:
     """Lines, items and value of every open cart."""
-    return bsk.cart_totals(bsk.cart_state(_basket_events(spark, table_dir, materialize=True)))
+    return bsk.cart_totals(bsk.cart_state(_basket_events(spark, table_dir, "cart")))
 
 
 def wishlist_state(spark: SparkSession, table_dir: str) -> DataFrame:
     """Wishlist entries of every user, replayed from wishlist events."""
-    return bsk.wishlist_state(_basket_events(spark, table_dir, materialize=True))
+    return bsk.wishlist_state(_basket_events(spark, table_dir, "wishlist"))
 
 
 def wishlist_membership(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -433,10 +433,16 @@ def wishlist_membership(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def validate_envelopes(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Verdict for every raw tracker envelope, writing the rejected ones to a quarantine table."""
-    payload = read_table(spark, table_dir, "tracker_payload")
-    write_table(env.quarantine(payload), fresh_dir(spark, "quarantine"))
-    return env.validate_envelopes(payload)
+    """Verdict for every raw tracker envelope; the rejected ones are stored whole, with their reason.
+
+    Envelopes are parsed once: one write stores all verdicts, and its ``is_valid=false`` part is the quarantine.
+    """
+    checked = env.with_reason(read_table(spark, table_dir, "tracker_payload")).withColumn("is_valid", F.col("reason").isNull())
+    whole = [F.when(~F.col("is_valid"), F.col(c)).alias(c) for c in ("event", "context")]
+    verdicts = checked.select("event_id", "collector_tstamp", "reason", *whole, "is_valid")
+    path = fresh_dir(spark, "verdicts")
+    write_table(verdicts, path, partition_by=["is_valid"])
+    return spark.read.schema(verdicts.schema).parquet(path).select("event_id", "collector_tstamp", "is_valid", "reason")
 
 
 def shred_envelopes(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -29,9 +29,15 @@ def unambiguous(df: DataFrame) -> DataFrame:
             .select("lo.*"))
 
 
-def basket_events(product_event: DataFrame, product_entity: DataFrame, user_entity: DataFrame) -> DataFrame:
-    """Cleaned product events with their product and user, for replaying state."""
+def basket_events(product_event: DataFrame, product_entity: DataFrame, user_entity: DataFrame,
+                  target: str | None = None) -> DataFrame:
+    """Cleaned product events with their product and user, for replaying state.
+
+    ``target`` keeps only cart or only wishlist events, before they meet the other tables.
+    """
     event = unambiguous(product_event).select("root_id", "root_tstamp", "action", "target")
+    if target:
+        event = event.where(F.col("target") == target)
     product = unambiguous(product_entity).select("root_id", "product_id", "quantity", "price")
     user = unambiguous(user_entity).select("root_id", "user_id")
     return (event.join(product, "root_id").join(user, "root_id")
