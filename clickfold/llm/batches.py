@@ -23,6 +23,13 @@ def slices(batch: pa.RecordBatch, limit: int = SLICE_BYTES) -> Iterator[pa.Recor
             yield part
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores in front until no column of ``df`` has it."""
+    while name.lower() in {c.lower() for c in df.columns}:
+        name = "_" + name
+    return name
+
+
 def add_columns(df: DataFrame, source: str, made: dict[str, tuple[str, Callable[[pa.Array], pa.Array]]]) -> DataFrame:
     """``df`` with columns made from ``source``: name -> (Spark type, function of the Arrow column)."""
     kept = [c for c in df.columns if c not in made]

@@ -13,9 +13,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: What stands before a licence's name when a text puts itself under it.
-_UNDER = ("(?:(?:licen[cs]ed|released|distributed|published|available|provided|offered|covered|shared) (?:under|by) "
+#: Further licences may follow the first one, as in "under MIT or Apache-2.0".
+_UNDER = ("(?:\\G (?:or |and |under |the |an? )*|(?:licen[cs]ed|released|distributed|published|available|provided|offered|covered|shared) (?:under|by) "
           "(?:either )?(?:of )?(?:the |an? )?(?:terms (?:and conditions )?of )?(?:the |an? )?|licen[cs]e (?:identifier )?)")
 _LICENSE = "(?: licen[cs]e)?(?! (?:style|like|compatible))"
+
+
+def _gnu(name: str, short: str, version: str) -> str:
+    """A mention of one version of a GNU licence."""
+    license_name = f"(?:gnu )?(?:{name} public licen[cs]e(?: {short})?|{short})"
+    return f"{_UNDER}(?:version {version} of the {license_name}|{license_name} ?(?:version )?v?{version}(?: 0)?(?! [0-9]))" + _LICENSE
+
+
+def _gnu_notice(name: str, version: str) -> str:
+    return (f"this (?:program|library|file) is free software you can redistribute it and or modify it under the terms of the gnu {name} "
+            f"public license as published by the free software foundation either version {version} of the license or at your option "
+            "any later version")
+
+
 _CC = _UNDER + "(?:creative commons|cc)(?: licen[cs]e)? (?:attribution|by) "
 
 #: Identifier -> licence sentence as a pattern over lower-case words and figures parted by single blanks.
@@ -26,13 +41,20 @@ SENTENCES = {
     "apache2-ref": _UNDER + "apache(?: software)?(?: licen[cs]e)?(?: version)? v?2(?: 0)?" + _LICENSE,
     "apache2-may-not": "you may not use this file except in compliance with the license",
     "apache2-copy": "you may obtain a copy of the license at",
-    "gpl3-ref": _UNDER + "(?:version 3 of the )?(?:gnu )?(?:general public licen[cs]e|gpl)(?: gpl)?(?:(?<=version 3 of the gnu general "
-                "public license)|(?<=version 3 of the gnu gpl)| ?(?:version )?v?3(?: 0)?)" + _LICENSE,
-    "gpl-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu "
-                "general public license as published by the free software foundation either version 3 of the license "
-                "or at your option any later version",
-    "gpl-hope": "this program is distributed in the hope that it will be useful but without any warranty without even "
+    "gpl2-ref": _gnu("general", "gpl", "2"),
+    "gpl3-ref": _gnu("general", "gpl", "3"),
+    "lgpl21-ref": _gnu("lesser general", "lgpl", "2 1"),
+    "lgpl3-ref": _gnu("lesser general", "lgpl", "3"),
+    "agpl3-ref": _gnu("affero general", "agpl", "3"),
+    "gpl2-free": _gnu_notice("general", "2"),
+    "gpl3-free": _gnu_notice("general", "3"),
+    "lgpl21-free": _gnu_notice("lesser general", "2 1"),
+    "lgpl3-free": _gnu_notice("lesser general", "3"),
+    "agpl3-free": _gnu_notice("affero general", "3"),
+    "gpl-hope": "this (?:program|library|file) is distributed in the hope that it will be useful but without any warranty without even "
                 "the implied warranty of merchantability or fitness for a particular purpose",
+    "mpl2-ref": _UNDER + "(?:mozilla public licen[cs]e(?: mpl)?|mpl)(?: version)? (?:v ?)?2(?: 0)?" + _LICENSE,
+    "mpl2-copy": "if a copy of the mpl was not distributed with this file you can obtain one at https? mozilla org mpl 2 0",
     "cc-by-nc4-ref": _CC + "(?:nc|non ?commercial) 4 0",
     "cc-by4-ref": _CC + "4 0",
     "cc-by-sa4-ref": _CC + "(?:sa|share ?alike) 4 0",
@@ -67,17 +89,22 @@ RULES = {
     "CC-BY-4.0": [["cc-by4-ref"]],
     "CC-BY-NC-4.0": [["cc-by-nc4-ref"]],
     "CC-BY-SA-4.0": [["cc-by-sa4-ref"]],
-    "GPL-3.0": [["gpl3-ref"], ["gpl-free", "gpl-hope"]],
+    "AGPL-3.0": [["agpl3-ref"], ["agpl3-free", "gpl-hope"]],
+    "GPL-2.0": [["gpl2-ref"], ["gpl2-free", "gpl-hope"]],
+    "GPL-3.0": [["gpl3-ref"], ["gpl3-free", "gpl-hope"]],
+    "LGPL-2.1": [["lgpl21-ref"], ["lgpl21-free", "gpl-hope"]],
+    "LGPL-3.0": [["lgpl3-ref"], ["lgpl3-free", "gpl-hope"]],
     "ISC": [["isc-ref"], ["isc-grant"]],
     "MIT": [["mit-ref"], ["mit-ref-2"], ["mit-name"], ["grant", "notice"]],
+    "MPL-2.0": [["mpl2-ref"], ["mpl2-copy"]],
 }
 
 #: Every known sentence has one of these, so texts without them need no closer look.
-STEMS = r"(?i)licen|permission|redistribut|distributed|copyright|under\s+(?:an?\s+|the\s+)?(?:mit|expat|apache|gnu|gpl|cc|creative|bsd|isc)\b"
+STEMS = r"(?i)licen|permission|redistribut|distributed|copyright|under\s+(?:an?\s+|the\s+)?(?:mit|expat|apache|gnu|[al]?gpl|mpl|mozilla|cc|creative|bsd|isc)\b"
 #: Sentences end at a stop followed by white space or at a blank line. Colons, semicolons and
 #: the marks of comments and lists stand inside licence sentences.
 ENDING = r"[.!?]+\s+|\n\s*\n"
-_DENIED = "(?<!\\b(?:not|never|longer|yet|not be) )"
+_DENIED = "(?<!\\b(?:not|never|longer|yet|not be) )(?<!\\b[a-z]{1,6}n t (?:yet )?)"
 
 
 def _identifiers(text: Column, sentences: dict[str, str]) -> Column:
@@ -99,7 +126,8 @@ def scan_licenses(docs: DataFrame, text: str = "text", sentences: dict[str, str]
 
     A three-clause text also satisfies the two-clause rule; the longer rule then stands alone
     unless the shorter licence is named.
-    Null and empty texts have none of either. Other columns pass through.
+    Null and empty texts have none of either. Other columns pass through; own columns with these two
+    names are replaced.
     """
     sentences, rules = sentences or SENTENCES, rules or RULES
     none = F.array().cast("array<string>")

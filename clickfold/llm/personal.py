@@ -270,12 +270,14 @@ def redact(docs: DataFrame) -> DataFrame:
 
     covered = F.aggregate("_spans", start, cover, lambda held: F.concat(
         held["text"], F.substring("_body", held["at"] + 1, F.char_length("_body"))))
-    recount = {"n_chars": F.when(F.col("_spans").isNotNull(), F.char_length("text")).otherwise(F.col("n_chars"))
-               .cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {}
-    return (docs.withColumn("_body", F.coalesce("text", F.lit(""))).withColumn("text_key", text_key())
-            .join(spans, "text_key", "left")
-            .withColumn("text", F.when(F.col("_spans").isNotNull(), covered).otherwise(F.col("text")))
-            .withColumns(recount).select(docs.columns))
+    changed = F.col("_spans").isNotNull()
+    values = {c: F.col("row")[c] for c in docs.columns}
+    if "n_chars" in values:
+        values["n_chars"] = F.when(changed, F.char_length(covered)).otherwise(values["n_chars"]).cast(docs.schema["n_chars"].dataType)
+    values["text"] = F.when(changed, covered).otherwise(values["text"])
+    # Own columns travel in one struct, so none can be mistaken for a helper column.
+    return (docs.select(F.struct("*").alias("row"), F.coalesce("text", F.lit("")).alias("_body")).withColumn("text_key", text_key())
+            .join(spans, "text_key", "left").select(*[value.alias(c) for c, value in values.items()]))
 
 
 def personal_report(docs: DataFrame) -> DataFrame:

@@ -1,25 +1,24 @@
 """Quality verdicts from how far a document's histograms lie from its language's.
 
-Every text gets a histogram of character classes and one of common words. Each language's
-reference is the sum over all its documents. A document is kept when some reference is near in
-both histograms, by Jensen-Shannon distance. Short texts have noisy histograms, so a
-histogram counts only from a minimum size on. Plain counts (length, repeated word runs)
-reject what no histogram is needed for, and decide alone where a document's own language has
-no reference: far from all other languages is no fault there.
+Every text gets a histogram of character classes and one of common words. A document is kept when
+both are near the reference of its own language, by Jensen-Shannon distance. Short texts have
+noisy histograms, so a histogram counts only from a minimum size on. Plain counts (length,
+repeated word runs) reject what no histogram is needed for, and decide alone where a document's
+language has no reference. References are fixed, so a verdict depends on nothing but the document.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickfold.llm.batches import add_columns, slices
+from clickfold.llm.batches import add_columns, unused_name
 
+#: The most common words of each language, in order.
 COMMON_WORDS = {
     "en": "the of and to in a is that it for on are as with was by this be at or from have not",
     "de": "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als auch es an",
@@ -31,7 +30,11 @@ MIN_WORDS = 50
 MAX_REPEATED = 0.5
 MIN_CHARS, MIN_COMMON = 200, 120          # sizes from which the histograms count
 MAX_CHAR_DISTANCE, MAX_WORD_DISTANCE = 0.25, 0.31
-MIN_REFERENCE_WORDS = 2000
+#: By Zipf's law the n-th word of a language makes up about this share divided by n.
+FIRST_WORD_SHARE = 0.06
+#: Shares of lower-case letters, capitals, digits, white space, punctuation within a sentence and at its end,
+#: symbols, letters beyond ASCII and control characters in plain prose of a Latin script.
+CHAR_SHARES = (0.75, 0.025, 0.005, 0.165, 0.025, 0.005, 0.001, 0.024, 0)
 
 _WORDS = list(dict.fromkeys(w for words in COMMON_WORDS.values() for w in words.split()))
 _SPELLED = [(i, (w + end).encode()) for i, w in enumerate(_WORDS) for end in ("", ",", ".")]
@@ -52,6 +55,15 @@ _CLASSES = _byte_classes()
 _N_CLASSES = 9
 
 
+def word_reference(lang: str) -> np.ndarray:
+    """Expected histogram of common words in one language, all other words last."""
+    shares = np.zeros(len(_WORDS) + 1)
+    for rank, word in enumerate(COMMON_WORDS[lang].split(), 1):
+        shares[_WORDS.index(word)] = FIRST_WORD_SHARE / rank
+    shares[-1] = 1 - shares.sum()
+    return shares
+
+
 def histograms(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Counts of character classes, and of common words with all other words last."""
     chars = np.bincount(_CLASSES, np.bincount(np.frombuffer(data, np.uint8), minlength=256))[:_N_CLASSES]
@@ -95,85 +107,56 @@ def repeated_words(words: list[bytes]) -> int:
     return int(covered.sum())
 
 
-def language_references(docs: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-    """Summed histograms of all documents of each language (columns text, lang).
-
-    Tasks add up their own documents, and one small row per language reaches the driver.
-    Documents without a language and languages of very little text give no reference.
-    """
-    size = _N_CLASSES + len(_WORDS) + 1
-
-    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[str, np.ndarray] = {}
-        for batch in batches:
-            for part in slices(batch):
-                for lang, text in zip(part.column("lang").to_pylist(), part.column("text").to_pylist()):
-                    if lang is not None and text:
-                        both = np.concatenate(histograms(text.encode("utf-8", "replace")))
-                        totals[lang] = totals.get(lang, 0) + both
-        yield pa.RecordBatch.from_pydict(
-            {"lang": pa.array(list(totals), pa.string()),
-             "counts": pa.array([t.tolist() for t in totals.values()], pa.list_(pa.float64()))})
-
-    parts = docs.select("lang", "text").mapInArrow(sums, "lang string, counts array<double>")
-    rows = parts.groupBy("lang").agg(*[F.sum(F.col("counts")[i]).alias(f"c{i}") for i in range(size)]).collect()
-    found = {}
-    for row in rows:
-        counts = np.array(row[1:], float)
-        chars, words = counts[:_N_CLASSES], counts[_N_CLASSES:]
-        if words.sum() >= MIN_REFERENCE_WORDS:
-            found[row["lang"]] = chars, words
-    return found
-
+_CHARS = np.array(CHAR_SHARES)
+_REFERENCES = [word_reference(lang) for lang in COMMON_WORDS]
 
 MEASURES = {"n_words": pa.int64(), "word_chars": pa.int64(), "n_symbols": pa.int64(), "n_dup_lines": pa.int64(),
             "n_repeat_words": pa.int64(), "base_failed": pa.bool_(), "char_distance": pa.float64(),
-            "word_distance": pa.float64(), "kept": pa.bool_()}
+            "word_distances": pa.list_(pa.float64())}
 _MEASURE_TYPE = ("struct<n_words: long, word_chars: long, n_symbols: long, n_dup_lines: long, n_repeat_words: long, "
-                 "base_failed: boolean, char_distance: double, word_distance: double, kept: boolean>")
+                 "base_failed: boolean, char_distance: double, word_distances: array<double>>")
 
 
-def measure(text: str, references: list[tuple[np.ndarray, np.ndarray]]) -> tuple:
-    """The values of ``MEASURES`` for one text."""
+def measure(text: str) -> tuple:
+    """The values of ``MEASURES`` for one text; a histogram of too few counts has distance 0 from all."""
     data = text.encode("utf-8", "replace")
     words = data.split()
     lines = [line for line in data.split(b"\n") if line.strip()]
     repeated = repeated_words(words)
     failed = len(words) < MIN_WORDS or repeated > MAX_REPEATED * len(words)
     chars, common = histograms(data)
-    near = [(distance(chars, c) if len(text) >= MIN_CHARS else 0.0,
-             distance(common, w) if len(words) >= MIN_COMMON else 0.0) for c, w in references] if words else []
-    far = min(near, key=lambda d: max(d[0] / MAX_CHAR_DISTANCE, d[1] / MAX_WORD_DISTANCE), default=(0.0, 0.0))
-    kept = not failed and far[0] <= MAX_CHAR_DISTANCE and far[1] <= MAX_WORD_DISTANCE
+    char_distance = distance(chars, _CHARS) if len(text) >= MIN_CHARS else 0.0
+    word_distances = [distance(common, r) if len(words) >= MIN_COMMON else 0.0 for r in _REFERENCES]
     return (len(words), len(text) - sum(map(text.count, " \t\n\v\f\r")), sum(map(text.count, SYMBOLS)),
-            len(lines) - len(set(lines)), repeated, failed, *far, kept)
+            len(lines) - len(set(lines)), repeated, failed, char_distance, word_distances)
 
 
 def assess(docs: DataFrame, out: str = "quality") -> DataFrame:
     """``docs`` (columns text, lang) with a struct of counts, distances and the verdict ``kept``.
 
-    Both passes leave documents where they are: nothing is shuffled but one row of sums per
-    task and language. A null text counts as empty and is not kept. Where a document has no
-    language, or one with too little text for a reference, the plain counts decide alone; the
-    distances are then those to the nearest other language.
+    Documents stay where they are; nothing is shuffled. A null text counts as empty and is not kept.
+    Where a document has no language, or one without a list of common words, the plain
+    counts decide alone and the distances are null. An own column called ``out`` is replaced.
     """
-    found = language_references(docs)
-    references = list(found.values())
-
     def column(texts: pa.Array) -> pa.Array:
-        rows = [measure(t or "", references) for t in texts.to_pylist()]
+        rows = [measure(t or "") for t in texts.to_pylist()]
         columns = zip(*rows) if rows else [()] * len(MEASURES)
         return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, MEASURES.values())], list(MEASURES))
 
     measured = add_columns(docs, "text", {out: (_MEASURE_TYPE, column)})
-    comparable = F.coalesce(F.col("lang").isin(list(found)), F.lit(False))
-    kept = F.when(comparable, F.col(out)["kept"]).otherwise(~F.col(out)["base_failed"])
-    return measured.withColumn(out, F.col(out).withField("kept", kept))
+    place = F.array_position(F.array(*map(F.lit, COMMON_WORDS)), F.col("lang"))
+    char_distance = F.when(place > 0, F.col(out)["char_distance"])
+    word_distance = F.when(place > 0, F.get(F.col(out)["word_distances"], (place - 1).cast("int")))
+    far = F.coalesce((char_distance > MAX_CHAR_DISTANCE) | (word_distance > MAX_WORD_DISTANCE), F.lit(False))
+    counts = [F.col(out)[name].alias(name) for name in list(MEASURES)[:-2]]
+    return measured.withColumn(out, F.struct(*counts, char_distance.alias("char_distance"), word_distance.alias("word_distance"),
+                                             (~F.col(out)["base_failed"] & ~far).alias("kept")))
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents whose verdict is to keep them, with their own columns."""
-    return assess(docs, "_quality").where("_quality.kept").drop("_quality")
+    verdict = unused_name(docs, "quality")
+    return assess(docs, verdict).where(F.col(verdict)["kept"]).drop(verdict)
 
 
 def verdicts(docs: DataFrame) -> DataFrame:

@@ -67,3 +67,11 @@ def test_neighbouring_numbers_are_judged_alone(spark):
              "+1 (826) 555-4081 (826) 555-4082", "030 1234567 +49 30 7654321 2024-01-15"]
     covered = [r["text"] for r in redact(documents(spark, texts)).orderBy("doc_id").collect()]
     assert covered == ["<phone> <ip>", "<phone> <ip> x", "call <phone> <phone> <phone> now", "<phone> <phone>", "<phone> <phone> 2024-01-15"]
+
+
+def test_redaction_with_clashing_column_names(spark):
+    docs = documents(spark, ["write to jo@mail.example", "nothing"]).selectExpr(
+        "*", "7 AS text_key", "'own' AS _body", "'mine' AS _spans", "'r' AS row", "'b' AS base")
+    rows = redact(docs).orderBy("doc_id").collect()
+    assert [r["text"] for r in rows] == ["write to <email>", "nothing"] and redact(docs).columns == docs.columns
+    assert {tuple(r)[-5:] for r in rows} == {(7, "own", "mine", "r", "b")} and rows[0]["n_chars"] == 16

@@ -1,8 +1,10 @@
 """Quality verdicts, licence scans and toxicity scores. Texts are made up for the tests."""
 
+import random
+import re
 from collections import Counter
 
-from cases import documents, odd_texts, prose
+from cases import documents, natural, odd_texts, prose
 from pyspark.sql import functions as F
 
 from clickfold.llm.licenses import document_licenses
@@ -11,7 +13,7 @@ from clickfold.llm.toxicity import fit, toxicity_scores
 
 
 def test_quality(spark):
-    texts = odd_texts() + [prose(i, 300) for i in range(20)] + [" ".join(f"{w}$$$" for w in prose(99, 300).split())]
+    texts = odd_texts() + [natural(i, 300) for i in range(20)] + [" ".join(f"{w}$$$" for w in natural(99, 300).split())]
     docs = documents(spark, texts)
     rows = {r["doc_id"]: r for r in verdicts(docs).collect()}
     assert len(rows) == len(texts) and not rows[0]["kept"] and rows[0]["base_failed"]
@@ -23,12 +25,34 @@ def test_quality(spark):
 def test_quality_of_rare_and_unnamed_languages(spark):
     rare = " ".join(f"{a}{b}" for a in ("talo", "vesi", "kivi", "puu", "yö", "lumi", "metsä", "joki", "tuli", "maa", "kala", "lintu")
                     for b in ("ssa", "sta", "lla", "lta", "lle", "ksi", "tta", "na", "n", "t", "kin", "han"))
-    docs = documents(spark, [prose(i, 300) for i in range(20)] + [rare] * 3 + ["word " * 300])
+    docs = documents(spark, [natural(i, 300) for i in range(20)] + [rare] * 3 + ["word " * 300])
     lang = F.when(F.col("doc_id") == 20, "fi").when(F.col("doc_id") == 21, None).when(F.col("doc_id") == 23, "fi").otherwise("en")
     rows = {r["doc_id"]: r["kept"] for r in verdicts(docs.withColumn("lang", lang)).collect()}
     assert rows == {i: True for i in range(22)} | {22: False, 23: False}
 
 
+def test_verdicts_depend_on_the_document_alone(spark):
+    rng = random.Random(7)
+    gibberish = [" ".join("".join(rng.choice("bcdfgklmnoprstuvwz") for _ in range(rng.randint(3, 9))) for _ in range(300)) for _ in range(5)]
+    alone = [r["kept"] for r in verdicts(documents(spark, gibberish)).collect()]
+    finnish = documents(spark, gibberish * 2, first=100).withColumn("lang", F.lit("fi"))
+    rows = verdicts(documents(spark, gibberish + [natural(i, 300) for i in range(9)]).union(finnish)).orderBy("doc_id").collect()
+    assert alone == [False] * 5 and [r["kept"] for r in rows] == [False] * 5 + [True] * 19
+
+
+def test_counts_against_brute_force(spark):
+    texts = odd_texts() + [prose(i, 40 + i) + "\n" + prose(i % 3, 9) + "\n \n" + prose(i % 3, 9) + " <a|b> 5% é\x85b" for i in range(30)]
+    for r in verdicts(documents(spark, texts)).collect():
+        text = texts[r["doc_id"]] or ""
+        words = re.findall("[^\x20\x09-\x0D]+", text)
+        lines = [line for line in text.split("\n") if re.search("[^\x20\x09-\x0D]", line)]
+        windows = Counter(zip(words, words[1:], words[2:]))
+        repeated = {i + k for i in range(len(words) - 2) if windows[tuple(words[i:i + 3])] > 1 for k in range(3)}
+        assert (r["n_words"], r["word_chars"], r["n_symbols"]) == (len(words), sum(map(len, words)), len(re.findall("[#*$%&|<>]", text)))
+        assert (r["n_dup_lines"], r["n_repeat_words"]) == (len(lines) - len(set(lines)), len(repeated))
+        assert r["base_failed"] == (len(words) < 50 or 100 * len(repeated) > 50 * len(words))
+
+
 def test_repeated_words():
     words = prose(3, 400).encode().split()
     seen = Counter(tuple(words[i:i + 3]) for i in range(len(words) - 2))
@@ -107,13 +131,31 @@ def test_license_mentions(spark):
         "Texts are published under the Creative Commons Attribution-NonCommercial 4.0 licence": "CC-BY-NC-4.0",
         "Licensed under the 3-Clause BSD License": "BSD-3-Clause", "licensed under the BSD 2-Clause license": "BSD-2-Clause",
         "This module is released under the ISC license.": "ISC", "This is not licensed under the MIT License.": None,
-        "Licensed under the GNU Lesser General Public License, version 3.": None, "Released under an MIT-style license": None,
-        "Licensed under CC BY-NC-SA 4.0": None, "Released under the GNU GPL, version 2": None,
+        "Licensed under the GNU Lesser General Public License, version 3.": "LGPL-3.0", "Released under an MIT-style license": None,
+        "Licensed under CC BY-NC-SA 4.0": None, "Released under the GNU GPL, version 2": "GPL-2.0", "Released under LGPL v2.1": "LGPL-2.1",
+        "SPDX-License-Identifier: AGPL-3.0-only": "AGPL-3.0", "Licensed under the Mozilla Public License 2.0": "MPL-2.0",
+        "This isn't licensed under the MIT License.": None, "The parts aren\u2019t released under the MIT License": None,
     }
     found = [r["licenses"] for r in document_licenses(documents(spark, list(mentions))).orderBy("doc_id").collect()]
     assert dict(zip(mentions, found)) == {text: [name] if name else [] for text, name in mentions.items()}
 
 
+def test_every_license_of_a_mention(spark):
+    mentions = {
+        "Licensed under either of Apache License, Version 2.0 or MIT license at your option.": ["Apache-2.0", "MIT"],
+        "Released under the MIT license, the GNU GPL v2 and MPL 2.0": ["GPL-2.0", "MIT", "MPL-2.0"], "It isn't released under the MIT License or Apache 2.0": [],
+        "Available under the MIT License and the GNU GPL v2 or MPL 2.0.": ["GPL-2.0", "MIT", "MPL-2.0"],
+    }
+    found = [r["licenses"] for r in document_licenses(documents(spark, list(mentions))).orderBy("doc_id").collect()]
+    assert found == list(mentions.values())
+    notices = {"GPL-2.0": GPL.replace("version 3", "version 2"), "AGPL-3.0": GPL.replace("GNU General", "GNU Affero General"),
+               "LGPL-2.1": GPL.replace("program", "library").replace("GNU General", "GNU Lesser General").replace("version 3", "version 2.1"),
+               "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public\n License, v. 2.0. If a copy of the MPL was not "
+                          "distributed with this\n file, You can obtain one at https://mozilla.org/MPL/2.0/."}
+    found = [r["licenses"] for r in document_licenses(documents(spark, list(notices.values()))).orderBy("doc_id").collect()]
+    assert found == [[name] for name in notices]
+
+
 def test_toxicity(spark):
     texts = [prose(i, 60) + (" grumbleworth" if i % 3 == 0 else "") for i in range(150)] + [None, ""]
     labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(150)] + [(3, None)], "doc_id long, toxic int")
