@@ -8,7 +8,8 @@ sequences come out full. The few pieces that remain at the end of a partition ar
 powers of two. Sequences of a tier are dealt into steps with the same number of tokens.
 
 Each partition is packed on its own, in one pass and without a shuffle: at most a few
-thousand short pieces wait in memory, and a rerun task replaces its own sequences whole.
+thousand short pieces wait in memory, and a rerun task replaces its own sequences whole. The packed
+pieces are then stored, and steps count on from partition to partition.
 """
 
 from __future__ import annotations
@@ -21,12 +22,13 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
 from clickfold.llm.batches import slices
 from clickfold.llm.tokens import WORDS, MergeAutomaton, automaton, read_vocabulary
+from clickfold.session import fresh_dir
 
 CONTEXTS = (2048, 1024, 512, 256)
 STEP_TOKENS = 1 << 19
@@ -56,23 +58,19 @@ class Packer:
     is (length, number, document, start).
     """
 
-    def __init__(self, contexts: tuple[int, ...], step_tokens: int, first_id: int):
+    def __init__(self, contexts: tuple[int, ...], first_id: int):
         self.contexts = sorted(contexts)
-        self.step_tokens = step_tokens
-        self.next_sequence = self.next_step = first_id
-        self.steps: dict[int, tuple[int, int]] = {}  # context -> (step, tokens in it)
+        self.next_sequence = first_id
+        self.sequences: dict[int, int] = {}  # context -> sequences so far
         self.pool: list[tuple] = []
         self.numbered = 0
 
     def _sequence(self, context: int, pieces: list[tuple]) -> Iterator[tuple]:
-        step, held = self.steps.get(context, (None, self.step_tokens))
-        if held + context > self.step_tokens:
-            step, held = self.next_step, 0
-            self.next_step += 1
-        self.steps[context] = step, held + context
+        number = self.sequences.get(context, 0)
+        self.sequences[context] = number + 1
         offset = 0
         for length, _, document, start in pieces:
-            yield document, start, length, self.next_sequence, offset, context, step
+            yield document, start, length, self.next_sequence, offset, context, number
             offset += length
         self.next_sequence += 1
 
@@ -118,18 +116,38 @@ class Packer:
 
 
 PIECES = [("start", "long"), ("length", "long"), ("tokens", "binary"), ("doc_tokens", "long"),
-          ("sequence_id", "long"), ("offset", "long"), ("context", "int"), ("step_id", "long")]
+          ("sequence_id", "long"), ("offset", "long"), ("context", "int"), ("tier_number", "long")]
+PARTITION_BITS = 33
+
+
+def balance_steps(packed: DataFrame, step_tokens: int = STEP_TOKENS) -> DataFrame:
+    """``packed`` pieces with a ``step_id`` in place of their ``tier_number``.
+
+    The sequences of one step have equal contexts and together ``step_tokens`` tokens. Only the last
+    step of each context may hold fewer. The pieces are stored first, so that they are packed once.
+    """
+    spark = packed.sparkSession
+    path = fresh_dir(spark, "packed")
+    packed.withColumn("part", F.shiftright("sequence_id", PARTITION_BITS)).write.parquet(path)
+    pieces = spark.read.parquet(path)
+    before = Window.partitionBy("context").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    first = (pieces.groupBy("part", "context").agg((F.max("tier_number") + 1).alias("sequences"))
+             .select("part", "context", F.coalesce(F.sum("sequences").over(before), F.lit(0)).alias("first")))
+    step = F.floor((F.col("first") + F.col("tier_number")) * F.col("context") / step_tokens)
+    # The low bits tell the steps of different contexts apart.
+    return (pieces.join(first, ["part", "context"]).withColumn("step_id", step * 64 + F.log2("context").cast("long"))
+            .select(*[c for c in packed.columns if c != "tier_number"], "step_id"))
 
 
 def pack_documents(docs: DataFrame, vocabulary_path: str, doc_id: str = "doc_id", text: str = "text",
-                   contexts: tuple[int, ...] = CONTEXTS, step_tokens: int = STEP_TOKENS,
-                   end_id: int = END_ID) -> DataFrame:
+                   contexts: tuple[int, ...] = CONTEXTS, end_id: int = END_ID) -> DataFrame:
     """One row per piece of a document, with its place in a sequence.
 
     ``tokens`` holds the piece's ids as little-endian unsigned 32-bit numbers. Sequences are
     as long as their ``context``, or a smaller power of two at the end of a partition. A null
     or empty text is one end token. Repeated rows are packed once each. ``contexts`` are
-    powers of two. Columns other than the id and the text are left out.
+    powers of two. Columns other than the id and the text are left out. ``tier_number`` counts the
+    sequences of equal context in a partition; :func:`balance_steps` makes training steps of them.
     """
     shared = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_path))
     schema = StructType([docs.schema[doc_id]] + [StructField(n, _parse_datatype_string(t)) for n, t in PIECES])
@@ -137,7 +155,7 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, doc_id: str = "doc_id"
     kinds = [pa.int32() if t == "int" else pa.binary() if t == "binary" else pa.int64() for _, t in PIECES]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = Packer(contexts, step_tokens, TaskContext.get().partitionId() << 33)
+        packer = Packer(contexts, TaskContext.get().partitionId() << PARTITION_BITS)
         id_type = None
 
         def rows(placed) -> pa.RecordBatch:
@@ -164,6 +182,6 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, doc_id: str = "doc_id"
 
 def piece_digests(docs: DataFrame, vocabulary_path: str) -> DataFrame:
     """Where every piece of every document lies, with a checksum of its ids."""
-    return pack_documents(docs, vocabulary_path).select(
+    return balance_steps(pack_documents(docs, vocabulary_path).select(
         "doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset",
-        "context", "step_id")
+        "context", "tier_number"))

@@ -9,7 +9,7 @@ import pytest
 from cases import documents, odd_texts, prose
 from tokenizers import Tokenizer
 
-from clickfold.llm.packing import pack_documents, piece_digests
+from clickfold.llm.packing import balance_steps, pack_documents, piece_digests
 from clickfold.llm.tokens import MergeAutomaton, decode_tokens, encode_texts, read_vocabulary, round_trip
 
 
@@ -60,3 +60,15 @@ def test_packing_places_every_token_once(spark, library, vocabulary_path):
         assert end == context <= 2048 and context & (context - 1) == 0
     digests = piece_digests(docs, vocabulary_path).where("doc_id = 20 and start = 0").first()
     assert digests["ids_crc32"] == zlib.crc32(np.array(sorted(whole[20])[0][1][:digests["length"]], "<u4").tobytes())
+
+
+def test_steps_hold_equal_tokens_over_all_partitions(spark, vocabulary_path):
+    docs = documents(spark, [prose(i, 20 + 37 * i % 900) for i in range(300)]).repartition(7)
+    pieces = balance_steps(pack_documents(docs, vocabulary_path, contexts=(512, 256)), step_tokens=4096)
+    steps = defaultdict(dict)
+    for p in pieces.select("sequence_id", "context", "step_id").collect():
+        steps[p["step_id"]][p["sequence_id"]] = p["context"]
+    partly = [next(iter(s.values())) for s in steps.values() if sum(s.values()) < 4096]
+    assert all(len(set(s.values())) == 1 and sum(s.values()) <= 4096 for s in steps.values())
+    assert len(partly) == len(set(partly)) and len(steps) > 2 * len(partly)
+    assert piece_digests(docs.limit(0), vocabulary_path).count() == 0
