@@ -37,7 +37,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every piece of every document with its tokens and its place in a training sequence."""
-    return packing.pack_documents(docs, vocabulary_path())
+    return packing.balance_steps(packing.pack_documents(docs, vocabulary_path()))
 
 
 STAGES = [
