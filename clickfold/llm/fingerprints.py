@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickfold.llm.batches import add_columns
-from clickfold.llm.components import component_roots
+from clickfold.operators.components import component_roots
+from clickfold.operators.hot_keys import join_per_key
 from clickfold.session import checkpoint_root
 
 HASH_SEED = 42
@@ -156,14 +157,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     """
     checkpoint_root(docs.sparkSession)
     marked = add_fingerprints(docs.select("doc_id", "text"), shingle_words).select("doc_id", "simhash").checkpoint()
-    prints = marked.groupBy(F.col("simhash").alias("fp")).agg(F.min("doc_id").alias("first")).checkpoint()
-    roots = component_roots(fingerprint_links(prints.select("fp"), max_bits))
-    joined = prints.join(roots, prints.fp == roots.node).select("fp", "first", "root")
-    lowest = joined.groupBy("root").agg(F.min("first").alias("component_id"))
-    linked = joined.join(lowest, "root").select("fp", "component_id")
-    everywhere = prints.join(linked, "fp", "left").select("fp", F.coalesce("component_id", "first").alias("component_id"))
-    return (marked.join(everywhere, marked.simhash == everywhere.fp)
-            .select("doc_id", "simhash", "component_id"))
+    prints = (marked.groupBy(F.col("simhash").alias("fp")).agg(F.min("doc_id").alias("first"), F.count("*").alias("held"))
+              .checkpoint())
+    roots = component_roots(fingerprint_links(prints.select("fp"), max_bits)).withColumnRenamed("node", "fp")
+    linked = prints.join(roots, "fp", "left").select("fp", "first", "held", F.coalesce("root", "fp").alias("root"))
+    lowest = linked.groupBy("root").agg(F.min("first").alias("component_id"), F.count("*").alias("prints"))
+    rows = marked.count()  # no fewer than fingerprints
+    everywhere = join_per_key(linked, lowest, "root", "prints", rows).select(F.col("fp").alias("simhash"), "component_id", "held")
+    return join_per_key(marked, everywhere, "simhash", "held", rows).select("doc_id", "simhash", "component_id")
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:

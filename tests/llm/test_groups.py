@@ -4,14 +4,16 @@ import hashlib
 import random
 import re
 
+import pytest
 import xxhash
 from cases import documents, odd_texts, prose
 from pyspark.sql import functions as F
 
 from clickfold.llm import copies
-from clickfold.llm.components import component_roots
 from clickfold.llm.fingerprints import SHARD_LIMIT, fingerprint_groups, fingerprint_links
 from clickfold.llm.lines import remove_lines, repeated_lines
+from clickfold.operators import hot_keys
+from clickfold.operators.components import component_roots
 
 SPACE = re.compile(r"[\x20\x09-\x0D]+")
 
@@ -45,7 +47,9 @@ def brute_fingerprint(text):
     return sum(1 << b for b in range(64) if sum(h >> b & 1 for h in hashes) * 2 > len(hashes))
 
 
-def test_fingerprint_groups(spark):
+@pytest.mark.parametrize("task_rows", [hot_keys.TASK_ROWS, 5])
+def test_fingerprint_groups(spark, monkeypatch, task_rows):
+    monkeypatch.setattr(hot_keys, "TASK_ROWS", task_rows)  # few rows are enough to make a fingerprint hot
     texts = odd_texts() + [prose(i) for i in range(30)] + [prose(i) + " extra" for i in range(0, 30, 2)] + [prose(3, 400) + f" {i}" for i in range(40)]
     prints = {i: brute_fingerprint(t) for i, t in enumerate(texts)}
     links = [(a, b) for a in prints for b in prints if a < b and (prints[a] ^ prints[b]).bit_count() <= 3]
