@@ -18,21 +18,29 @@ from pyspark.sql import functions as F
 
 from clickfold.llm.batches import add_columns
 
-ORDERS = (5, 6, 7, 8)      # bytes in an n-gram; words are set off by single spaces
 HASH_BITS = 21
-FEATURES = 6000            # the n-grams that tell the classes apart best
 TRAIN_ROWS = 2500          # sampled for each class
-STEPS, RATE, PENALTY, TOXIC_WEIGHT = 300, 0.05, 3.0, 3.0
+STEPS, RATE = 300, 0.05
 
 
-def gram_hashes(text: str) -> Iterable[np.ndarray]:
+@dataclass(frozen=True)
+class Settings:
+    """What is chosen by cross-validation on the training rows."""
+
+    orders: tuple[int, ...] = (5, 6, 7, 8)  # characters in an n-gram; words are set off by single spaces
+    features: int = 6000                    # the n-grams that tell the classes apart best
+    penalty: float = 3.0
+    toxic_weight: float = 3.0
+
+
+def gram_hashes(text: str, orders: tuple[int, ...]) -> Iterable[np.ndarray]:
     """Hashes of a text's n-grams, one array for each order."""
-    data = np.frombuffer(b" " + b" ".join(text.lower().encode("utf-8", "replace").split()) + b" ", np.uint8)
+    data = np.frombuffer(f" {' '.join(text.lower().split())} ".encode("utf-32-le", "replace"), np.uint32)
     data = data.astype(np.uint64) + np.uint64(1)
     rolled = np.zeros(len(data), np.uint64)
-    for k in range(min(max(ORDERS), len(data))):
+    for k in range(min(max(orders), len(data))):
         rolled = rolled[:len(data) - k] * np.uint64(0x100000001B3) + data[k:]
-        if k + 1 in ORDERS:
+        if k + 1 in orders:
             yield (rolled * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - HASH_BITS)).astype(np.int64)
 
 
@@ -43,52 +51,54 @@ class Model:
     place: np.ndarray
     weight: np.ndarray
     bias: float
+    orders: tuple[int, ...]
 
     def features(self, text: str) -> np.ndarray:
-        found = [places[places >= 0] for places in (self.place[h] for h in gram_hashes(text))]
+        found = [places[places >= 0] for places in (self.place[h] for h in gram_hashes(text, self.orders))]
         return np.unique(np.concatenate(found)) if found else np.empty(0, np.int64)
 
     def score(self, text: str) -> float:
         return float(1 / (1 + np.exp(-np.clip(self.bias + self.weight[self.features(text)].sum(), -30, 30))))
 
 
-def fit(texts: list[str], toxic: list[bool]) -> Model:
+def fit(texts: list[str], toxic: list[bool], settings: Settings = Settings()) -> Model:
     """The model for some labelled texts. With no toxic or no other text, it is the smoothed share of toxic ones."""
     labels = np.array(toxic, float)
     counts = np.ones((2, 1 << HASH_BITS), np.float32)
     for text, label in zip(texts, toxic):
-        for side in [np.unique(np.concatenate([*gram_hashes(text)] or [np.empty(0, np.int64)]))]:
-            counts[int(label), side] += 1
+        grams = [*gram_hashes(text, settings.orders)]
+        if grams:
+            counts[int(label), np.unique(np.concatenate(grams))] += 1
     share = (labels.sum() + 1) / (len(labels) + 2)
     bias = float(np.log(share / (1 - share)))
     if labels.sum() in (0, len(labels)):
-        return Model(np.full(1 << HASH_BITS, -1, np.int32), np.zeros(1), bias)
+        return Model(np.full(1 << HASH_BITS, -1, np.int32), np.zeros(1), bias, settings.orders)
     ratio = np.log(counts[1] / (labels.sum() + 2)) - np.log(counts[0] / ((1 - labels).sum() + 2))
     seen = counts.sum(axis=0) - 2
     worth = np.where(seen >= 3, np.abs(ratio) * np.sqrt(seen), 0)
-    best = np.argsort(-worth, kind="stable")[:FEATURES]
+    best = np.argsort(-worth, kind="stable")[:settings.features]
     best = best[worth[best] > 0]
     place = np.full(1 << HASH_BITS, -1, np.int32)
     place[best] = np.arange(len(best))
-    model = Model(place, np.zeros(len(best) + 1), bias)
+    model = Model(place, np.zeros(len(best) + 1), bias, settings.orders)
     held = [model.features(t) for t in texts]
     column = np.concatenate(held).astype(np.int64)
     row = np.repeat(np.arange(len(held)), [len(h) for h in held])
     scaled = ratio[best][column]
-    importance = np.where(labels > 0, TOXIC_WEIGHT, 1.0)
+    importance = np.where(labels > 0, settings.toxic_weight, 1.0)
     weights = np.zeros(len(best) + 1)  # the last is the bias
     weights[-1] = bias
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, STEPS + 1):
         z = np.bincount(row, scaled * weights[column], len(held)) + weights[-1]
         error = importance * (1 / (1 + np.exp(-np.clip(z, -30, 30))) - labels)
-        slope = np.bincount(column, scaled * error[row], len(weights)) + PENALTY * weights
+        slope = np.bincount(column, scaled * error[row], len(weights)) + settings.penalty * weights
         slope[-1] = error.sum()
         slope /= len(held)
         mean = 0.9 * mean + 0.1 * slope
         square = 0.999 * square + 0.001 * slope**2
         weights -= RATE * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-    return Model(place, np.append(ratio[best] * weights[:-1], 0), float(weights[-1]))
+    return Model(place, np.append(ratio[best] * weights[:-1], 0), float(weights[-1]), settings.orders)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
