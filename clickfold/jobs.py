@@ -15,7 +15,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickfold.operators import attribution, clusters, cross_selling, customers, emit, sessions, wishlists
+from clickfold.operators import (
+    attribution, clusters, contact_history, cross_selling, customers, emit, lookalikes, repairs, sessions, wishlists,
+)
 from clickfold.operators import baskets as bsk
 from clickfold.operators import catalog as cat
 from clickfold.operators import envelopes as env
@@ -30,7 +32,7 @@ from clickfold.plans.product_fact import (
 )
 from clickfold.plans.fact_schema import PRODUCT_FACT_SCHEMA
 from clickfold.plans.refresh import event_dates, refresh_product_fact
-from clickfold.plans.warehouse import daily_run
+from clickfold.plans.warehouse import daily_run, recover_envelopes as recover_into_warehouse
 from clickfold.session import checkpoint_root, fresh_dir
 from clickfold.streaming import facts as sfacts
 from clickfold.streaming import hourly as shourly
@@ -567,6 +569,28 @@ def warehouse_daily_run(spark: SparkSession, table_dir: str, root: str | None =
     return seg.segment_kpis(seg.match_segments(fact, seg.segment_rules(segments, brand, category)), segments)
 
 
+def recover_envelopes(spark: SparkSession, table_dir: str, root: str | None = None) -> DataFrame:
+    """Repair and land rejected envelopes with wrongly typed fields; return the recovered events.
+
+    ``root`` is the warehouse folder of earlier runs; without one, a new warehouse is started.
+    """
+    return repairs.recovered_events(recover_into_warehouse(
+        spark, product_inputs(spark, table_dir), read_table(spark, table_dir, "tracker_payload"),
+        read_table(spark, table_dir, "payload_device"), root or fresh_dir(spark, "warehouse")))
+
+
+def customer_history(spark: SparkSession, table_dir: str, root: str | None = None) -> DataFrame:
+    """Every user's contact data over time. ``root`` is the folder of a stored history to bring up to date."""
+    return contact_history.update_history(spark, read_table(spark, table_dir, "user_entity"), root or fresh_dir(spark, "customer_history"))
+
+
+def find_lookalikes(spark: SparkSession, table_dir: str) -> DataFrame:
+    """For every saved segment, the hundred customers outside it who shop most like its members."""
+    checkpoint_root(spark)
+    fact = product_fact(spark, table_dir).select(*PRODUCT_FACT_SCHEMA.names).checkpoint()
+    return lookalikes.find_lookalikes(fact, seg.segment_rules(*_segment_tables(spark, table_dir)))
+
+
 def apply_wishlist_changes(spark: SparkSession, table_dir: str) -> DataFrame:
     """Write the user documents with all logged wishlist changes applied; return the new wishlists."""
     users = wishlists.apply_wishlist_changes(*read_tables(spark, table_dir, "user_doc", "shop_action", "product_doc").values())

@@ -9,9 +9,14 @@ from clickfold.operators.components import component_roots
 from clickfold.operators.hot_keys import join_per_key
 
 
+def clean_email(email: Column) -> Column:
+    """An email in lower case, without outer white space."""
+    return F.regexp_replace(F.lower(email), r"^[\s\x0B]+|[\s\x0B]+$", "")
+
+
 def email_key(email: Column) -> Column:
-    """An email as compared: lower case, without outer white space; NULL if nothing is left."""
-    return F.nullif(F.regexp_replace(F.lower(email), r"^[\s\x0B]+|[\s\x0B]+$", ""), F.lit(""))
+    """An email as compared: cleaned; NULL if nothing is left."""
+    return F.nullif(clean_email(email), F.lit(""))
 
 
 def phone_key(phone: Column) -> Column:
