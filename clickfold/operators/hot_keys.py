@@ -13,7 +13,7 @@ TASK_ROWS = 200_000
 SHARE = 1000
 
 
-def join_per_key(rows: DataFrame, facts: DataFrame, key: str, held: str, total: int) -> DataFrame:
+def join_per_key(rows: DataFrame, facts: DataFrame, key: str | list[str], held: str, total: int) -> DataFrame:
     """Inner join of ``rows`` with ``facts``, which has one row per ``key`` and, in ``held``, how many rows it meets.
 
     A plain shuffle join sends all rows of a key to one task. Here the few hot keys are joined
