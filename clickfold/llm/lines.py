@@ -16,10 +16,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickfold.llm.batches import add_columns
+from clickfold.llm.batches import add_columns, unused_name
+from clickfold.operators.hot_keys import join_per_key
 from clickfold.session import checkpoint_root
 
 MIN_CHARS = 20
+LINE = ["key", "check"]  # 96 bits that stand for a whole line
 _PRIME = (1 << 61) - 1
 _BASE = 0x1F3D5B79A2C4E687 % _PRIME
 
@@ -62,9 +64,9 @@ def _variants(texts: pa.Array) -> pa.Array:
 
 
 def near_lines(lines: DataFrame) -> DataFrame:
-    """(key, partner): distinct lines with an earlier line within one edit.
+    """(key, check, partner): distinct lines with an earlier line within one edit.
 
-    ``lines`` has one row per distinct line with a possible partner: key, line and its first
+    ``lines`` has one row per distinct line with a possible partner: key, check, line and its first
     place ``at``. Groups of equal keys are reduced to their earliest line, never gathered.
     """
     variants = (add_columns(lines, "line", {"rests": ("array<long>", _variants)})
@@ -77,9 +79,9 @@ def near_lines(lines: DataFrame) -> DataFrame:
     shorter = whole.join(cut.groupBy("rest").agg(F.min("me").alias("first")), "rest").select(F.col("whole").alias("me"), "first")
     pairs = (substituted.select("me", "first").union(longer).union(shorter).where("first < me")
              .select(F.col("me.key").alias("key"), F.col("first.key").alias("partner")).distinct())
-    mine, other = lines.select("key", "line"), lines.select(F.col("key").alias("partner"), F.col("line").alias("other"))
+    mine, other = lines.select(*LINE, "line"), lines.select(F.col("key").alias("partner"), F.col("line").alias("other"))
     return (pairs.join(mine, "key").join(other, "partner")
-            .where(F.levenshtein("line", "other", 1) >= 0).select("key", "partner"))
+            .where(F.levenshtein("line", "other", 1) >= 0).select(*LINE, "partner"))
 
 
 def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -94,25 +96,27 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     checkpoint_root(docs.sparkSession)
     lines = (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
              .withColumn("size", F.char_length("line")).where(F.col("line").rlike(r"\S"))
-             .withColumn("key", F.xxhash64("line", "size")))
-    places = lines.select("key", F.struct("doc_id", "line_no").alias("at")).checkpoint()
-    firsts = places.groupBy("key").agg(F.min("at").alias("first"))
+             .withColumns({"key": F.xxhash64("line", "size"), "check": F.hash("line")}))
+    places = lines.select(*LINE, F.struct("doc_id", "line_no").alias("at")).checkpoint()
+    firsts = places.groupBy(LINE).agg(F.min("at").alias("first"), F.count("*").alias("places"))
     lines = lines.where(F.col("size") >= min_chars)
     parts = lines.select("key", F.explode(_untouched(F.col("line"), F.col("size"))).alias("part"))
     shared = parts.groupBy("part").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
     partners = parts.join(shared, "part", "left_semi").select("key").distinct().checkpoint()
-    texts = lines.join(partners, "key", "left_semi").select("key", "line").distinct()
-    near = near_lines(texts.join(firsts.withColumnRenamed("first", "at"), "key").checkpoint()).select("key").distinct()
-    known = firsts.join(near.withColumn("near", F.lit(True)), "key", "left")
-    return places.join(known, "key").where("near or at != first").select("at.*").distinct()
+    texts = lines.join(partners, "key", "left_semi").select(*LINE, "line").distinct()
+    near = near_lines(texts.join(firsts.select(*LINE, F.col("first").alias("at")), LINE).checkpoint()).select(LINE).distinct()
+    known = firsts.join(near.withColumn("near", F.lit(True)), LINE, "left").where("near or places > 1")
+    return (join_per_key(places, known, LINE, "places", places.count())
+            .where("near or at != first").select("at.*").distinct())
 
 
 def remove_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """``docs`` without repeated lines; documents stay, if need be with an empty text."""
-    removed = repeated_lines(docs, min_chars).groupBy("doc_id").agg(F.collect_set("line_no").alias("_removed"))
-    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_removed", i))
+    gone = unused_name(docs, "removed_lines")
+    removed = repeated_lines(docs, min_chars).groupBy("doc_id").agg(F.collect_set("line_no").alias(gone))
+    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains(gone, i))
     return (docs.join(removed, "doc_id", "left")
-            .withColumn("text", F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.concat_ws("\n", kept)))
+            .withColumn("text", F.when(F.col(gone).isNull(), F.col("text")).otherwise(F.concat_ws("\n", kept)))
             .select(docs.columns))
 
 
