@@ -124,7 +124,20 @@ def test_repeated_lines(spark):
     assert any(len(x) < 20 and (i, j) in expected for i, j, x in lines)
     docs = documents(spark, texts)
     assert {tuple(r) for r in repeated_lines(docs).collect()} == expected
-    kept = {r["doc_id"]: r["text"] for r in remove_lines(docs).collect()}
+    clashing = docs.withColumn("removed_lines", F.col("doc_id") + 1)
+    cleaned = remove_lines(clashing)
+    assert cleaned.columns == clashing.columns
+    rows = cleaned.collect()
+    assert all(r["removed_lines"] == r["doc_id"] + 1 for r in rows)
+    kept = {r["doc_id"]: r["text"] for r in rows}
     assert kept[0] is None and len(kept) == len(texts)
     for i, t in enumerate(texts[1:], 1):
         assert kept[i] == "\n".join(x for j, x in enumerate(t.split("\n")) if (i, j) not in expected)
+
+
+def test_lines_with_equal_hashes_and_very_common_lines(spark, monkeypatch):
+    monkeypatch.setattr(hot_keys, "TASK_ROWS", 20)  # few rows are enough to make a line hot
+    monkeypatch.setattr(F, "xxhash64", lambda *columns: F.length(F.concat_ws("", *columns)).cast("long"))  # forces collisions
+    texts = ["Subscribe"] * 60 + ["Continue", "Directly", "Continue", "Elements"]
+    found = {r["doc_id"] for r in repeated_lines(documents(spark, texts)).collect()}
+    assert found == set(range(1, 60)) | {62}
