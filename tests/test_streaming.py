@@ -1,5 +1,6 @@
 """Streaming jobs equal their batch forms, however the input is split and restarted."""
 
+import datetime as dt
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,6 +12,7 @@ from clickfold.operators import envelopes as env
 from clickfold.operators import segments as seg
 from clickfold.plans.fact_schema import PRODUCT_FACT_SCHEMA
 from clickfold.plans.product_fact import read_product_fact
+from clickfold.schemas import TABLE_SCHEMAS
 from clickfold.sources.tables import read_table
 from clickfold.streaming import facts, hourly, ingest, segment_kpis
 from clickfold.streaming.sources import read_stream
@@ -91,3 +93,39 @@ def test_ingest_with_restart(spark, source, tmp_path):
     assert expected.spark_rows(landed.select(*shredded.columns)) == expected.spark_rows(shredded)
     rejected = spark.read.parquet(f"{root}/quarantine").count()
     assert rejected == env.quarantine(payload).count()
+
+
+def _arrive(spark, src, name, *event_ids, **values):
+    """Add one file with a row for each of the event ids to a streamed table."""
+    schema = TABLE_SCHEMAS[name]
+    now = dt.datetime(2024, 5, 1, 12, tzinfo=dt.timezone.utc)
+    rows = [tuple({"root_id": i, "root_tstamp": now, **values}.get(f.name, "" if f.name.startswith("schema_") else None) for f in schema)
+            for i in event_ids]
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{src}/{name}.parquet")
+
+
+def test_late_and_repeated_rows_need_no_state_in_memory(spark, tmp_path):
+    src, out, ck = (str(tmp_path / n) for n in ("src", "fact", "ck"))
+
+    def run():
+        query = facts.start_product_fact(facts.product_streams(spark, src), out, ck)
+        _run(query)
+        assert all(not p.stateOperators for p in query.recentProgress)
+        return expected.spark_rows(read_product_fact(spark, out))
+
+    for name in facts.PRODUCT_TABLES:
+        _arrive(spark, src, name, *(("a", "b") if name != "geo_context" else ("a",)))
+    assert run().total() == 1
+    _arrive(spark, src, "geo_context", "b", "b", latitude=1.0)  # a late partner, twice
+    assert run().total() == 3
+    _arrive(spark, src, "user_entity", "b", "c", user_id="7")   # one more user row doubles the event
+    _arrive(spark, src, "product_event", "a")
+    rows = run()
+    assert rows.total() == 6
+    assert rows == expected.spark_rows(jobs.product_fact(spark, src))
+
+    # a stop after the rows were written, but before the batch was marked as done
+    last = max((p for p in Path(ck, "commits").iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
+    last.unlink()
+    (last.parent / f".{last.name}.crc").unlink(missing_ok=True)
+    assert run() == rows
