@@ -129,3 +129,18 @@ def test_late_and_repeated_rows_need_no_state_in_memory(spark, tmp_path):
     last.unlink()
     (last.parent / f".{last.name}.crc").unlink(missing_ok=True)
     assert run() == rows
+
+
+def test_segment_counts_of_one_customer_add_up_over_batches(spark, source, tmp_path):
+    fact = jobs.product_fact(spark, str(source)).where("user_id = '100'").limit(400).localCheckpoint()
+    for _ in range(2):
+        fact.coalesce(1).write.mode("append").parquet(str(tmp_path / "fact"))
+    segments, brand, category = (read_table(spark, str(source), n) for n in ("saved_segment", "brand", "category"))
+    rules = seg.segment_rules(segments, brand, category)
+    stream = spark.readStream.schema(PRODUCT_FACT_SCHEMA).option("maxFilesPerTrigger", "1").parquet(str(tmp_path / "fact"))
+    query = segment_kpis.start_segment_grain(stream, rules, str(tmp_path / "grain"), str(tmp_path / "ck"))
+    _run(query)
+    assert all(not p.stateOperators for p in query.recentProgress)
+    want = seg.segment_kpis(seg.match_segments(fact.union(fact), rules), segments)
+    assert (expected.spark_rows(segment_kpis.read_segment_kpis(spark, str(tmp_path / "grain"), segments))
+            == expected.spark_rows(want))
