Lookalikes: shuffle profiles instead of pairs of segment and customer

Symptom: find_lookalikes shuffled 333 MB for 0.09 GB of tables.
Evidence: One stage shuffled 6.3 million pairs of segment and customer (120 MB) to add up similarities, though each customer's profile already lay in one place. The product fact was stored with all its columns, so its joins shuffled 170 MB, and only seven columns are used.
Fix: Only the seven columns are joined and stored. Profiles are dealt by customer and meet the segments where they lie; only the best candidates of each segment are shuffled. Segment profiles are broadcast up to 100,000 rows, and the number of tasks grows with the pairs to compare.
Effect: at 1 GB of input CPU 1018 -> 491 s, shuffle 2.51 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.53 GB, longest task 22 -> 5 s, peak JVM execution memory of a task 642 -> 260 MB; at 6 GB of input CPU 4364 -> 1734 s, shuffle 14.73 -> 8.52 GB, spill 6.32 -> 0.00 GB, read 4.42 -> 3.17 GB, longest task 194 -> 7 s, peak JVM execution memory of a task 1317 -> 357 MB; with hot keys, at 1 GB of input CPU 620 -> 618 s, shuffle 2.44 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.53 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 640 -> 260 MB.

@@ -585,7 +585,7 @@ def customer_history(spark: SparkSession, table_dir: str, root: str | None = Non
 def find_lookalikes(spark: SparkSession, table_dir: str) -> DataFrame:
     """For every saved segment, the hundred customers outside it who shop most like its members."""
     checkpoint_root(spark)
-    fact = product_fact(spark, table_dir).select(*PRODUCT_FACT_SCHEMA.names).checkpoint()
+    fact = product_fact(spark, table_dir).select(*PRODUCT_FACT_SCHEMA.names)
     return lookalikes.find_lookalikes(fact, seg.segment_rules(*_segment_tables(spark, table_dir)))
 
 

@@ -9,6 +9,12 @@ from clickfold.operators.segments import match_segments
 from clickfold.session import checkpoint_root
 
 TOP = 100
+#: All that profiles and the rules of segments look at.
+FACT_COLUMNS = ["user_id", "brand_name", "category", "gender", "price", "root_tstamp", "interaction_date"]
+#: Rows of segment profiles that are broadcast at most, some 10 MB.
+BROADCAST_ROWS = 100_000
+#: Profile rows times segments that one task compares.
+TASK_PAIRS = 5_000_000
 
 
 def shopping_profiles(fact: DataFrame) -> DataFrame:
@@ -26,7 +32,9 @@ def find_lookalikes(fact: DataFrame, rules: DataFrame, k: int = TOP) -> DataFram
     Segments are compared with brands and categories, never with users' single events, so the
     work grows with the number of users and not with their rows.
     """
-    checkpoint_root(fact.sparkSession)
+    spark = fact.sparkSession
+    checkpoint_root(spark)
+    fact = fact.select(*FACT_COLUMNS).checkpoint()
     profiles = shopping_profiles(fact).checkpoint()
     members = (match_segments(fact, rules).where("user_id is not null").select("segment_id", "user_id").distinct().checkpoint())
     sums = members.join(profiles, "user_id").groupBy("segment_id", "brand_name", "category").agg(F.sum("weight").alias("total"))
@@ -34,8 +42,14 @@ def find_lookalikes(fact: DataFrame, rules: DataFrame, k: int = TOP) -> DataFram
     segments = sums.select("segment_id", F.col("brand_name").alias("brand"), F.col("category").alias("kind"),
                            (F.col("total") / length).alias("share")).checkpoint()
     same = F.col("brand_name").eqNullSafe(F.col("brand")) & F.col("category").eqNullSafe(F.col("kind"))
-    similar = (profiles.join(segments, same).groupBy("segment_id", "user_id")
-               .agg(F.round(F.sum(F.col("weight") * F.col("share")), 6).alias("similarity"))
-               .where("similarity > 0").join(members, ["segment_id", "user_id"], "left_anti"))
+    size = segments.agg(F.count("*").alias("rows"), F.count_distinct("segment_id").alias("segments")).first()
+    # Dealt by user, a profile meets all segments where it lies, and only the best pairs are shuffled.
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), profiles.count() * size["segments"] // TASK_PAIRS)
+    member_of = members.groupBy("user_id").agg(F.collect_set("segment_id").alias("member_of"))
+    users = profiles.repartition(parts, "user_id").join(member_of, "user_id", "left")
+    is_member = F.coalesce(F.array_contains("member_of", F.col("segment_id")), F.lit(False))
+    similar = (users.join(F.broadcast(segments) if size["rows"] <= BROADCAST_ROWS else segments, same).where(~is_member)
+               .groupBy("segment_id", "user_id").agg(F.round(F.sum(F.col("weight") * F.col("share")), 6).alias("similarity"))
+               .where("similarity > 0"))
     best = Window.partitionBy("segment_id").orderBy(F.desc("similarity"), "user_id")
     return similar.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("segment_id", "user_id", "rank", "similarity")

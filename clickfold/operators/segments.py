@@ -100,10 +100,11 @@ def match_segments(fact: DataFrame, rules: DataFrame, broadcast_limit: int = BRO
                    name_limit: int = BROADCAST_NAME_LIMIT) -> DataFrame:
     """Fact rows paired with every segment whose rule they satisfy (fact columns + segment_id).
 
-    Columns beyond the standard fact (such as quantity) are carried along.
+    Columns beyond the standard fact (such as quantity) are carried along; those that no rule tests may be missing.
     """
     narrowed, n_rules, n_names = _bounds_filter(fact, rules)
-    carried = [c for c in fact.columns if c not in PRODUCT_FACT_COLUMNS]
+    kept = ([c for c in PRODUCT_FACT_COLUMNS if c in fact.columns]
+            + [c for c in fact.columns if c not in PRODUCT_FACT_COLUMNS])
     if n_rules <= broadcast_limit and n_names <= name_limit:
         f = narrowed.alias("f")
         r = F.broadcast(rules).alias("r")
@@ -114,11 +115,11 @@ def match_segments(fact: DataFrame, rules: DataFrame, broadcast_limit: int = BRO
                 & F.col("f.price").between(F.col("r.min_price"), F.col("r.max_price"))
                 & (F.col("f.interaction_date") > F.col("r.min_date")))
         return (f.join(r, cond, "inner")
-                .select(*[F.col(f"f.{c}") for c in PRODUCT_FACT_COLUMNS + carried], F.col("r.segment_id")))
-    return _match_by_keys(narrowed, rules, carried)
+                .select(*[F.col(f"f.{c}") for c in kept], F.col("r.segment_id")))
+    return _match_by_keys(narrowed, rules, kept)
 
 
-def _match_by_keys(fact: DataFrame, rules: DataFrame, carried: list[str]) -> DataFrame:
+def _match_by_keys(fact: DataFrame, rules: DataFrame, kept: list[str]) -> DataFrame:
     """Shuffle-join form of the match for very large rule tables.
 
     Each rule becomes one key row per (brand, category) name pair, with an "any"
@@ -150,7 +151,7 @@ def _match_by_keys(fact: DataFrame, rules: DataFrame, carried: list[str]) -> Dat
             & F.col("f.price").between(F.col("r.min_price"), F.col("r.max_price"))
             & (F.col("f.interaction_date") > F.col("r.min_date")))
     return (f.join(r, cond, "inner")
-            .select(*[F.col(f"f.{col}") for col in PRODUCT_FACT_COLUMNS + carried], F.col("r.segment_id")))
+            .select(*[F.col(f"f.{col}") for col in kept], F.col("r.segment_id")))
 
 
 def matched_pairs(matched: DataFrame) -> DataFrame:
